@@ -13,6 +13,7 @@ has at most one smaller neighbour and no node is both a star's centre and a
 leaf. Then each star is a whole component and its centre is the component's
 smallest node. The edge set is checkpointed each round in the shared
 checkpoint folder, so the plan and any recomputation stay one round deep.
+Graphs (groups) that have converged are set aside after each round.
 """
 
 from __future__ import annotations
@@ -84,9 +85,14 @@ def connected_components(
     component). Nodes without edges are not in the result: callers add them
     as components of one. Raises :class:`ComponentsNotConverged` when
     ``max_rounds`` is given and reached; labels are never returned unconverged.
+
+    With group columns, a group whose edges already form stars is final: it is
+    set aside and later rounds only process the groups still changing, so a
+    few large graphs do not make every small one pay for their extra rounds.
     """
     groups = list(groups)
-    current = cut_lineage(_oriented(edges, groups, src, dst))
+    active = _oriented(edges, groups, src, dst)
+    finished: list[DataFrame] = []
     rounds = 0
     while True:
         rounds += 1
@@ -94,9 +100,23 @@ def connected_components(
             raise ComponentsNotConverged(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        current = cut_lineage(_small_star(_large_star(current, groups), groups))
-        if _star_violations(current, groups).isEmpty():
+        current = cut_lineage(_small_star(_large_star(active, groups), groups))
+        violations = _star_violations(current, groups)
+        if not groups:
+            if violations.isEmpty():
+                finished.append(current)
+                break
+            active = current
+            continue
+        unsettled = cut_lineage(violations.select(*groups).distinct())
+        if unsettled.isEmpty():
+            finished.append(current)
             break
-    leaves = current.select(*groups, F.col("hi").alias("node"), F.col("lo").alias("component"))
-    centres = current.select(*groups, F.col("lo").alias("node"), F.col("lo").alias("component"))
+        finished.append(current.join(unsettled, groups, "left_anti"))
+        active = current.join(unsettled, groups, "left_semi")
+    stars = finished[0]
+    for part in finished[1:]:
+        stars = stars.unionByName(part)
+    leaves = stars.select(*groups, F.col("hi").alias("node"), F.col("lo").alias("component"))
+    centres = stars.select(*groups, F.col("lo").alias("node"), F.col("lo").alias("component"))
     return leaves.unionByName(centres).distinct()
