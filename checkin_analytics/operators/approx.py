@@ -16,8 +16,9 @@ from checkin_analytics.operators.rankings import frequency
 # Frequent-items sketch size: the count error is at most about 3.5 / 16384 of
 # all rows (the sketch rounds 10,000 up to a power of two).
 TOP_K_ITEMS_TRACKED = 10000
-# Relative standard deviation of the distinct-count (HyperLogLog++) sketch.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog sketch size (DataSketches HLL): relative standard
+# error about 0.4%; small visitor sets are counted exactly (list/set modes).
+DISTINCT_LG_K = 16
 # Rank accuracy of the quantile sketch: error at most 1 / ACCURACY of the users.
 QUANTILE_ACCURACY = 10000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -37,11 +38,19 @@ def approx_top_locations(checkins: DataFrame, k: int = 10) -> DataFrame:
 
 
 def approx_visitors_per_location(checkins: DataFrame) -> DataFrame:
-    """Estimated distinct visitors of every location (HyperLogLog++)."""
-    return checkins.groupBy("location_id").agg(
-        F.greatest(
-            F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double"), F.lit(1.0)
-        ).alias("visitors_estimate")
+    """Estimated distinct visitors of every location (HyperLogLog sketch per location).
+
+    The per-location sketches are built in a partial aggregate, so a location
+    holding a large share of all check-ins is merged from per-task sketches.
+    """
+    sketches = checkins.groupBy("location_id").agg(
+        F.hll_sketch_agg("user_id", DISTINCT_LG_K).alias("sketch")
+    )
+    return sketches.select(
+        "location_id",
+        F.greatest(F.hll_sketch_estimate("sketch").cast("double"), F.lit(1.0)).alias(
+            "visitors_estimate"
+        ),
     )
 
 
