@@ -43,11 +43,15 @@ def _oriented(edges: DataFrame, groups: list[str], src: str, dst: str) -> DataFr
 
 
 def _large_star(edges: DataFrame, groups: list[str]) -> DataFrame:
-    """Attach every larger neighbour of u to the smallest node around u."""
+    """Attach every larger neighbour of u to the smallest node around u.
+
+    The result may repeat an edge; the small-star step that always follows
+    only takes minima and joins, and removes repeats at its end.
+    """
     lowest = edges.groupBy(*groups, "hi").agg(F.min("lo").alias("m"))
     lowest = lowest.withColumnRenamed("hi", "lo")
     joined = edges.join(lowest, [*groups, "lo"], "left")
-    return joined.select(*groups, "hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    return joined.select(*groups, "hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(edges: DataFrame, groups: list[str]) -> DataFrame:

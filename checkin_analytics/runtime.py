@@ -1,5 +1,8 @@
 """Session-level helpers: the shared checkpoint folder and lineage cuts.
 
+Intermediate tables written here are not deleted by the library; the folder
+is scratch space that the cluster's retention policy cleans.
+
 Iterative jobs (connected components, reachability) and streaming jobs keep
 their intermediate state in the folder the cluster names in
 ``spark.checkpoint.dir``. It must be shared storage that survives the loss of
@@ -37,10 +40,26 @@ def scratch_path(spark: SparkSession, kind: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     Used once per round by the iterative graph jobs, so that neither the plan
     nor a recomputation after an executor loss grows with the round count.
+    Writing a table is a single job (an eager ``checkpoint()`` computes the
+    last stage twice: once to count, once to save), and the table read back
+    carries file-size statistics that the optimizer uses to pick join
+    strategies. Row order is not kept; see :func:`cut_lineage_keep_partitions`.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "cut")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def cut_lineage_keep_partitions(df: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, but keeps each partition's rows together and in order.
+
+    A reliable RDD checkpoint in the shared folder: partition i of the result
+    is exactly partition i of ``df``.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

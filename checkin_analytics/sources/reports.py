@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from checkin_analytics.functions import hour_label, report_line
-from checkin_analytics.runtime import cut_lineage
+from checkin_analytics.runtime import cut_lineage_keep_partitions
 
 # Titles and column headers of the four reports, as the original jobs print them.
 LOCATION_TITLE = "Lists the top checked-in locations"
@@ -35,7 +35,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], first: int = 1) -> DataF
     that partition contents are fixed; each row's number is its partition's
     offset plus its position inside the partition.
     """
-    ordered = cut_lineage(df.orderBy(*order))
+    ordered = cut_lineage_keep_partitions(df.orderBy(*order))
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),
