@@ -165,6 +165,10 @@ def largest_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.largest_reach(*_both(spark, tables_dir))
 
 
+def largest_reach_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reach.largest_reach_members(*_both(spark, tables_dir))
+
+
 def direction_sensitive_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reach.direction_sensitive_locations(*_both(spark, tables_dir))
 
