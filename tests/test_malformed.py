@@ -82,3 +82,18 @@ def test_hour_is_independent_of_session_time_zone(spark):
         assert rankings.top_hours(df).collect()[0].hour == "[23:00, 24:00)"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("line", [
+    "1\t2010-10-19T23:55:27Z\t10.0\t20.0\tx",
+    "x\t2010-10-19T23:55:27Z\t10.0\t20.0\t7",
+    "1\t2010-10-19\t10.0\t20.0\t7",
+    "1\t2010-10-19T23:55:27Z\tx\t20.0\t7",
+])
+def test_same_failures_with_ansi_mode_off(spark, scratch_dir, line):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert _run(spark, scratch_dir, [GOOD, line]) == DAMAGE[line]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
