@@ -95,7 +95,9 @@ def connected_components(
     few large graphs do not make every small one pay for their extra rounds.
     """
     groups = list(groups)
-    active = _oriented(edges, groups, src, dst)
+    # Materialized once: every round step reads its input twice (a grouped
+    # minimum and a join), which would otherwise recompute the edge query.
+    active = cut_lineage(_oriented(edges, groups, src, dst))
     finished: list[DataFrame] = []
     rounds = 0
     while True:
