@@ -127,3 +127,18 @@ def test_existing_report_is_kept_unless_overwrite(spark, scratch_dir):
         assert "already exists" in str(e).lower() or "path_already_exists" in str(e).lower()
     jobs.run_top_locations(spark, checkins, out, overwrite=True)
     assert _read_report(out) == LOCATION_REPORT
+
+
+def test_empty_inputs_for_graph_queries(spark):
+    c = checkins_df(spark, [])
+    f = friends_df(spark, [])
+    assert communities.largest_communities(c, f).collect() == []
+    assert reach.largest_reach(c, f).collect() == []
+    assert _lines(reports.community_report(communities.largest_communities(c, f))) == COMMUNITY_REPORT[:2]
+
+
+def test_visitors_without_any_friendships(spark):
+    c = checkins_df(spark, GOLDEN_CHECKINS)
+    f = friends_df(spark, [])
+    assert _rows(communities.largest_communities(c, f)) == [(10, 1), (20, 1), (30, 1), (40, 1)]
+    assert _rows(reach.largest_reach(c, f)) == [(10, 1), (20, 1), (30, 1), (40, 1)]
