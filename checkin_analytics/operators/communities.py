@@ -59,8 +59,18 @@ def largest_of(sizes: DataFrame) -> DataFrame:
     return ranked(largest, "largest_community_size", "location_id")
 
 
-def largest_communities(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
-    """Every visited location with the size of its largest community, most first."""
+def largest_communities(
+    checkins: DataFrame, friendships: DataFrame, directed: bool = False
+) -> DataFrame:
+    """Every visited location with the size of its largest community, most first.
+
+    With ``directed`` the friendship rows are followed only as listed, and the
+    size is the largest one-way reach of a visitor (see ``reach.largest_reach``).
+    """
+    if directed:
+        from checkin_analytics.operators.reach import largest_reach
+
+        return largest_reach(checkins, friendships)
     return largest_of(community_sizes(checkins, friendships))
 
 

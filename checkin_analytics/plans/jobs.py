@@ -11,6 +11,9 @@ Run from the command line with ``spark-submit``::
 
     spark-submit -m checkin_analytics.plans.jobs locations CHECKINS OUT
     spark-submit -m checkin_analytics.plans.jobs communities CHECKINS FRIENDSHIPS OUT
+
+Add ``--overwrite`` to replace an existing report, and ``--checkpoint-dir``
+when the cluster sets no ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -128,8 +131,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["locations", "users", "hours", "communities", "reach"])
     parser.add_argument("paths", nargs="+", help="input path(s) then the output folder")
     parser.add_argument("--overwrite", action="store_true", help="replace existing output")
+    parser.add_argument(
+        "--checkpoint-dir",
+        help="shared folder for intermediate tables, used when spark.checkpoint.dir is not set",
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"checkin-{args.job}").getOrCreate()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     if args.job in ("communities", "reach"):
         if len(args.paths) != 3:
             parser.error("communities and reach take CHECKINS FRIENDSHIPS OUTPUT")

@@ -142,3 +142,28 @@ def test_visitors_without_any_friendships(spark):
     f = friends_df(spark, [])
     assert _rows(communities.largest_communities(c, f)) == [(10, 1), (20, 1), (30, 1), (40, 1)]
     assert _rows(reach.largest_reach(c, f)) == [(10, 1), (20, 1), (30, 1), (40, 1)]
+
+
+def test_command_line_job(scratch_dir):
+    import subprocess
+    import sys
+
+    checkins = os.path.join(scratch_dir, "checkins.tsv")
+    friends = os.path.join(scratch_dir, "friends.tsv")
+    _write_tsv(checkins, GOLDEN_CHECKINS)
+    _write_tsv(friends, GOLDEN_FRIENDS)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(scratch_dir, "com")
+    subprocess.run(
+        [sys.executable, "-m", "checkin_analytics.plans.jobs", "communities", checkins, friends, out,
+         "--checkpoint-dir", os.path.join(scratch_dir, "ckpt")],
+        cwd=root, check=True, timeout=600, capture_output=True,
+    )
+    assert _read_report(out) == COMMUNITY_REPORT
+
+
+def test_directed_switch(spark):
+    c = checkins_df(spark, [(u, "2010-01-01T00:00:00Z", 1) for u in (1, 2, 3)])
+    f = friends_df(spark, [(1, 3), (2, 3)])
+    assert _rows(communities.largest_communities(c, f)) == [(1, 3)]
+    assert _rows(communities.largest_communities(c, f, directed=True)) == [(1, 2)]
