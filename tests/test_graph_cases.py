@@ -108,12 +108,12 @@ def _components(nodes, edges):
     return {v: min(g) for g in groups.values() for v in g}
 
 
-def _reach_sizes(nodes, arcs):
+def _reach_sets(nodes, arcs):
     out = {v: set() for v in nodes}
     for a, b in arcs:
         if a in out and b in out:
             out[a].add(b)
-    sizes = {}
+    sets = {}
     for start in nodes:
         seen, todo = {start}, [start]
         while todo:
@@ -121,8 +121,12 @@ def _reach_sizes(nodes, arcs):
                 if nxt not in seen:
                     seen.add(nxt)
                     todo.append(nxt)
-        sizes[start] = len(seen)
-    return sizes
+        sets[start] = seen
+    return sets
+
+
+def _reach_sizes(nodes, arcs):
+    return {v: len(s) for v, s in _reach_sets(nodes, arcs).items()}
 
 
 visits_strategy = st.lists(st.tuples(st.integers(1, 12), st.integers(1, 3)), min_size=1, max_size=30)
@@ -136,6 +140,9 @@ def test_matches_union_find_and_search(spark, visits, rows):
     f = friends_df(spark, rows)
     got_members = {(r[0], r[1]): r[2] for r in communities.community_members(c, f).collect()}
     got_reach = {(r[0], r[1]): r[2] for r in reach.visitor_reach(c, f).collect()}
+    got_largest = {}
+    for r in reach.largest_reach_members(c, f).collect():
+        got_largest.setdefault(r.location_id, (r.source_user_id, r.reach_size, set()))[2].add(r.user_id)
     for loc in {loc for _, loc in visits}:
         nodes = {u for u, l in visits if l == loc}
         labels = _components(nodes, rows + [(b, a) for a, b in rows])
@@ -143,4 +150,6 @@ def test_matches_union_find_and_search(spark, visits, rows):
         for u in nodes:
             assert got_members[(loc, u)] == labels[u]
             assert got_reach[(loc, u)] == sizes[u]
+        source = min(nodes, key=lambda u: (-sizes[u], u))
+        assert got_largest[loc] == (source, sizes[source], _reach_sets(nodes, rows)[source])
     assert len(got_members) == len(set(visits))
