@@ -44,17 +44,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-CHECKIN_DDL = "user_id BIGINT, checkin_time STRING, latitude DOUBLE, longitude DOUBLE, location_id BIGINT"
-FRIEND_DDL = "user_id BIGINT, friend_id BIGINT"
-
-
-def checkins_df(spark, rows):
-    """Check-ins from (user, time, location) or full five-field tuples."""
-    full = [r if len(r) == 5 else (r[0], r[1], None, None, r[2]) for r in rows]
-    return spark.createDataFrame(full, CHECKIN_DDL)
-
-
-def friends_df(spark, pairs):
-    return spark.createDataFrame(list(pairs), FRIEND_DDL)

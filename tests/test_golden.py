@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
-from conftest import checkins_df, friends_df
+from frames import checkins_df, friends_df
 
 from checkin_analytics.operators import communities, rankings, reach
 from checkin_analytics.plans import jobs

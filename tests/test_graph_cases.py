@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import checkins_df, friends_df
+from frames import checkins_df, friends_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
