@@ -74,14 +74,8 @@ def largest_communities(
     # Only sizes are needed: the largest community is the largest component of
     # linked visitors, or 1 where no visitor has a linked visitor, so the
     # visits are not joined to the labels.
-    visits = distinct_visits(checkins)
-    links = colocated_pairs(visits, pair_directions(friendships)).select("location_id", "a", "b")
-    labels = connected_components(links, ["location_id"], "a", "b")
-    biggest = (
-        labels.groupBy("location_id", "component")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("location_id")
-        .agg(F.max("n").alias("n"))
+    biggest = _linked_component_sizes(checkins, friendships).groupBy("location_id").agg(
+        F.max("n").alias("n")
     )
     locations = checkins.select("location_id").distinct()
     largest = locations.join(biggest, "location_id", "left").select(
@@ -106,27 +100,78 @@ def largest_community_members(checkins: DataFrame, friendships: DataFrame) -> Da
     )
 
 
+def _linked_component_sizes(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
+    """(location_id, component, n): sizes of the communities with at least two members.
+
+    Visitors without a linked visitor are communities of one and are not
+    listed; callers count them from the visitor totals.
+    """
+    visits = distinct_visits(checkins)
+    links = colocated_pairs(visits, pair_directions(friendships)).select("location_id", "a", "b")
+    labels = connected_components(links, ["location_id"], "a", "b")
+    return labels.groupBy("location_id", "component").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _linked_summary(checkins: DataFrame, components: DataFrame) -> DataFrame:
+    """Per location: visitors, linked communities, linked visitors and the largest size.
+
+    ``components`` comes from :func:`_linked_component_sizes`.
+    """
+    linked = components.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("linked_communities"),
+        F.sum("n").alias("linked_visitors"),
+        F.max("n").alias("largest_linked"),
+    )
+    visitors = distinct_visits(checkins).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("visitors")
+    )
+    return visitors.join(linked, "location_id", "left").select(
+        "location_id",
+        "visitors",
+        F.coalesce("linked_communities", F.lit(0)).alias("linked_communities"),
+        F.coalesce("linked_visitors", F.lit(0)).alias("linked_visitors"),
+        F.coalesce("largest_linked", F.lit(1)).alias("largest_community_size"),
+    )
+
+
 def community_size_histogram(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
-    """How many communities of each size exist across all locations."""
-    sizes = community_sizes(checkins, friendships)
-    return sizes.groupBy("community_size").agg(F.count(F.lit(1)).alias("communities"))
+    """How many communities of each size exist across all locations.
+
+    Linked communities are counted from their component sizes; every visitor
+    without a linked visitor adds one community of size 1.
+    """
+    components = _linked_component_sizes(checkins, friendships)
+    linked = components.select(
+        F.col("n").alias("community_size"), F.lit(1).cast("long").alias("k")
+    )
+    singles = _linked_summary(checkins, components).select(
+        F.lit(1).cast("long").alias("community_size"),
+        (F.col("visitors") - F.col("linked_visitors")).cast("long").alias("k"),
+    )
+    return (
+        linked.unionByName(singles)
+        .groupBy("community_size")
+        .agg(F.sum("k").alias("communities"))
+        .where(F.col("communities") > 0)
+    )
 
 
 def location_profile(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
-    """Per location: check-ins, distinct visitors, communities and largest community size."""
-    sizes = community_sizes(checkins, friendships)
-    per_location = sizes.groupBy("location_id").agg(
-        F.sum("community_size").alias("visitors"),
-        F.count(F.lit(1)).alias("communities"),
-        F.max("community_size").alias("largest_community_size"),
-    )
+    """Per location: check-ins, distinct visitors, communities and largest community size.
+
+    Computed from component sizes and visitor counts: visitors without a
+    linked visitor are communities of one.
+    """
+    summary = _linked_summary(checkins, _linked_component_sizes(checkins, friendships))
     activity = checkins.groupBy("location_id").agg(F.count(F.lit(1)).alias("checkins"))
-    return activity.join(per_location, "location_id").select(
+    return activity.join(summary, "location_id").select(
         "location_id",
         "checkins",
-        F.col("visitors").cast("long"),
-        "communities",
-        "largest_community_size",
+        "visitors",
+        (
+            F.col("linked_communities") + F.col("visitors") - F.col("linked_visitors")
+        ).cast("long").alias("communities"),
+        F.col("largest_community_size").cast("long"),
     )
 
 
