@@ -71,17 +71,29 @@ def largest_communities(
         from checkin_analytics.operators.reach import largest_reach
 
         return largest_reach(checkins, friendships)
-    # Only sizes are needed: the largest community is the largest component of
-    # linked visitors, or 1 where no visitor has a linked visitor, so the
-    # visits are not joined to the labels.
-    biggest = _linked_component_sizes(checkins, friendships).groupBy("location_id").agg(
-        F.max("n").alias("n")
+    largest = largest_from_visits(distinct_visits(checkins), pair_directions(friendships))
+    return ranked(largest, "largest_community_size", "location_id")
+
+
+def largest_from_visits(visits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(location_id, largest_community_size) for distinct visits and undirected pairs, unordered.
+
+    Only sizes are needed: the largest community is the largest component of
+    linked visitors, or 1 where no visitor has a linked visitor, so the visits
+    are not joined to the labels. ``pairs`` come from ``pair_directions``.
+    """
+    links = colocated_pairs(visits, pairs).select("location_id", "a", "b")
+    labels = connected_components(links, ["location_id"], "a", "b")
+    biggest = (
+        labels.groupBy("location_id", "component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("location_id")
+        .agg(F.max("n").alias("n"))
     )
-    locations = checkins.select("location_id").distinct()
-    largest = locations.join(biggest, "location_id", "left").select(
+    locations = visits.select("location_id").distinct()
+    return locations.join(biggest, "location_id", "left").select(
         "location_id", F.coalesce("n", F.lit(1)).cast("long").alias("largest_community_size")
     )
-    return ranked(largest, "largest_community_size", "location_id")
 
 
 def largest_community_members(checkins: DataFrame, friendships: DataFrame) -> DataFrame:

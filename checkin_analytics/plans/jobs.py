@@ -23,6 +23,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from checkin_analytics.operators import communities, rankings, reach
+from checkin_analytics.runtime import cut_lineage
 from checkin_analytics.sources import reports
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources.text import read_checkin_text, read_friendship_text, read_text_lines
@@ -95,7 +96,7 @@ def run_load_checkin_text(
     if quarantine_path is None:
         raw_lines.parse_checkin_lines(text).write.mode(mode).parquet(typed_path)
         return
-    judged = raw_lines.judge_checkin_lines(text).checkpoint(eager=True)
+    judged = cut_lineage(raw_lines.judge_checkin_lines(text))
     judged.where("size(bad_fields) = 0").select(
         "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
     ).write.mode(mode).parquet(typed_path)
@@ -117,7 +118,7 @@ def run_load_friendship_text(
     if quarantine_path is None:
         raw_lines.parse_friendship_lines(text).write.mode(mode).parquet(typed_path)
         return
-    judged = raw_lines.judge_friendship_lines(text).checkpoint(eager=True)
+    judged = cut_lineage(raw_lines.judge_friendship_lines(text))
     judged.where("size(bad_fields) = 0").select(
         "file_name", "line_no", "user_id", "friend_id"
     ).write.mode(mode).parquet(typed_path)

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from checkin_analytics.functions import hour_label, parse_instant, require_hour
-from checkin_analytics.operators.communities import largest_of, members_from_visits, sizes_of
-from checkin_analytics.operators.social import colocated_pairs, pair_directions
-from checkin_analytics.runtime import scratch_path
+from checkin_analytics.operators.communities import largest_from_visits
+from checkin_analytics.operators.social import pair_directions
+from checkin_analytics.runtime import cut_lineage, scratch_path
 from checkin_analytics.sources.lines import judge_checkin_lines
 from checkin_analytics.sources.tables import (
     CHECKIN_SCHEMA,
@@ -232,14 +232,12 @@ def _community_batches(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = batch.select("location_id", "user_id").distinct()
-        new = seen.join(known_visits(), ["location_id", "user_id"], "left_anti")
-        new = new.checkpoint(eager=True)
+        new = cut_lineage(seen.join(known_visits(), ["location_id", "user_id"], "left_anti"))
         if new.isEmpty():
             return
         touched = new.select("location_id").distinct()
         visits = known_visits().join(touched, "location_id", "left_semi").unionByName(new)
-        links = colocated_pairs(visits, pairs).select("location_id", "a", "b")
-        largest = largest_of(sizes_of(members_from_visits(visits, links)))
+        largest = largest_from_visits(visits, pairs)
         largest.write.parquet(_attempt_folder(output, batch_id))
         new.write.parquet(_attempt_folder(visits_path, batch_id))
 
@@ -284,7 +282,7 @@ def streaming_largest_communities(spark: SparkSession, tables_dir: str) -> DataF
 
 def _ingest_batches(typed: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_checkin_lines(batch).checkpoint(eager=True)
+        judged = cut_lineage(judge_checkin_lines(batch))
         good = judged.where(F.size("bad_fields") == 0).select(
             "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
         )
