@@ -42,21 +42,30 @@ def _oriented(edges: DataFrame, groups: list[str], src: str, dst: str) -> DataFr
     )
 
 
+def _lowest(edges: DataFrame, groups: list[str]) -> DataFrame:
+    """The smallest neighbour of every node that has a smaller one, written out.
+
+    A join with the written table can be split at run time where one node has
+    a large share of all edges. A join with the aggregate itself cannot, as its
+    partitions must hold each key whole.
+    """
+    return cut_lineage(edges.groupBy(*groups, "hi").agg(F.min("lo").alias("m")))
+
+
 def _large_star(edges: DataFrame, groups: list[str]) -> DataFrame:
     """Attach every larger neighbour of u to the smallest node around u.
 
     The result may repeat an edge; the small-star step that always follows
     only takes minima and joins, and removes repeats at its end.
     """
-    lowest = edges.groupBy(*groups, "hi").agg(F.min("lo").alias("m"))
-    lowest = lowest.withColumnRenamed("hi", "lo")
+    lowest = _lowest(edges, groups).withColumnRenamed("hi", "lo")
     joined = edges.join(lowest, [*groups, "lo"], "left")
     return joined.select(*groups, "hi", F.coalesce("m", "lo").alias("lo"))
 
 
 def _small_star(edges: DataFrame, groups: list[str]) -> DataFrame:
     """Attach u and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy(*groups, "hi").agg(F.min("lo").alias("m"))
+    lowest = _lowest(edges, groups)
     joined = edges.join(lowest, [*groups, "hi"])
     moved = joined.where(F.col("lo") != F.col("m")).select(
         *groups, F.col("lo").alias("hi"), F.col("m").alias("lo")
@@ -106,7 +115,7 @@ def connected_components(
             raise ComponentsNotConverged(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        current = cut_lineage(_small_star(_large_star(active, groups), groups))
+        current = cut_lineage(_small_star(cut_lineage(_large_star(active, groups)), groups))
         violations = _star_violations(current, groups)
         if not groups:
             if violations.isEmpty():
