@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkin_analytics.llm import exact_search, graph_search, near_duplicates, packing, quality, token_files, toxicity
+from checkin_analytics.llm import chat_perspectives as chat
+from checkin_analytics.llm import exact_search, graph_search, near_duplicates, packing, piece_codec, pseudo_likelihood, quality, token_files, toxicity
 from checkin_analytics.runtime import scratch_path
 
 
@@ -81,3 +82,23 @@ def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest embeddings found for every 50th embedding."""
     return graph_search.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation rendered for each of its participants."""
+    return chat.perspectives(_table(spark, tables_dir, "conversations"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the CRC of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_codec.encode_pieces(_table(spark, tables_dir, "documents"), model)
+    return piece_codec.decode_pieces(encoded, model).select(
+        "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")
+    )
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every document under a masked language model of all documents."""
+    documents = _table(spark, tables_dir, "documents")
+    return pseudo_likelihood.score_likelihood(documents, pseudo_likelihood.fit_language_model(documents))
