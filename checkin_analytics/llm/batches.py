@@ -7,6 +7,8 @@ work done per word is done once for the many times a word occurs.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -16,7 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 # Text bytes handled at once; a single longer text still forms one slice.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+
+
+def _reuse_freed_memory() -> None:
+    """Let the process keep the memory of freed arrays for the next ones.
+
+    By default, the C library gives large arrays back to the system at once,
+    and fetching fresh pages for every slice can cost more than the work on it.
+    """
+    if sys.platform == "linux":
+        option = getattr(ctypes.CDLL(None), "mallopt", None)  # missing in some C libraries
+        if option:
+            trim_threshold, mmap_threshold = -1, -3
+            option(mmap_threshold, 256 << 20)
+            option(trim_threshold, 512 << 20)
+
+
+_reuse_freed_memory()
 
 
 def text_slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -49,6 +68,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+def ascii_lower(texts: pa.Array) -> pa.LargeStringArray:
+    """The texts with A-Z in lower case and every other byte as it is."""
+    data, bounds = text_bytes(texts)
+    lowered = data.tobytes().translate(_LOWER)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(lowered))
+
+
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split texts at ASCII white space.
 

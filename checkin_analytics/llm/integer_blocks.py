@@ -20,6 +20,7 @@ import numpy as np
 BLOCK = 128
 PERCENTILE = 90
 HEAD = 10
+RUN = 512  # blocks coded at once, so that memory in use stays small
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -40,6 +41,15 @@ def encode_blocks(values: np.ndarray) -> bytes:
     if count == 0:
         return np.zeros(1, "<u8").tobytes() + np.zeros(1, "<u4").tobytes()
     blocks = np.concatenate([values, np.full(-count % BLOCK, values[-1])]).reshape(-1, BLOCK)
+    parts = [_encode_run(blocks[i : i + RUN]) for i in range(0, len(blocks), RUN)]
+    starts = np.concatenate([[0], np.cumsum(np.concatenate([sizes for sizes, _ in parts]))])
+    if starts[-1] >= 1 << 32:
+        raise ValueError("too many values for one coded array")
+    return np.array([count], "<u8").tobytes() + starts.astype("<u4").tobytes() + b"".join(data for _, data in parts)
+
+
+def _encode_run(blocks: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The coded blocks, and the size of each."""
     low = blocks.min(axis=1)
     rest = blocks.astype(np.uint64) - low.astype(np.uint64)[:, None]  # wraps to the true difference
     bits = _bits(rest)
@@ -48,8 +58,6 @@ def encode_blocks(values: np.ndarray) -> bytes:
     exceptions = beyond.sum(axis=1)
     sizes = HEAD + BLOCK // 8 * width + 9 * exceptions
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    if starts[-1] >= 1 << 32:
-        raise ValueError("too many values for one coded array")
     out = np.zeros(starts[-1], np.uint8)
     head = np.concatenate(
         [low.astype("<i8").view(np.uint8).reshape(-1, 8), width[:, None].astype(np.uint8), exceptions[:, None].astype(np.uint8)],
@@ -68,7 +76,7 @@ def encode_blocks(values: np.ndarray) -> bytes:
     out[lists + nth] = position
     high = np.where(width[block] < 64, rest[block, position] >> np.minimum(width[block], 63).astype(np.uint64), 0)
     out[(lists + exceptions[block] + 8 * nth)[:, None] + np.arange(8)] = high.astype("<u8").view(np.uint8).reshape(-1, 8)
-    return np.array([count], "<u8").tobytes() + starts.astype("<u4").tobytes() + out.tobytes()
+    return sizes, out.tobytes()
 
 
 def coded_size(data: memoryview | bytes) -> int:

@@ -18,11 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkin_analytics.llm.batches import distinct_words, text_bytes, text_slices
+from checkin_analytics.llm.batches import ascii_lower, distinct_words, text_bytes, text_slices
 from checkin_analytics.operators.components import connected_components
 from checkin_analytics.runtime import cut_lineage
 
@@ -48,7 +47,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes(words: pa.Array) -> np.ndarray:
-    data, bounds = text_bytes(pc.ascii_lower(words))
+    data, bounds = text_bytes(ascii_lower(words))
     if len(words) == 0:
         return np.zeros(0, np.uint64)
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))

@@ -14,6 +14,7 @@ that is left, so splitting the work costs almost no sequences.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,17 +33,21 @@ GROUP = 20_000
 FULL_ENOUGH = 0.99
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = SIZE) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int = 1, size: int = SIZE, with_ids: bool = True
+) -> DataFrame:
     """Token ids of every whole document with an end id, cut only beyond ``size``.
 
     Returns per piece: doc_id, piece (from 0), start (the document's ids before
-    it), length, and ids as little-endian unsigned 32-bit integers. A null text
-    counts as empty and gives its end id alone; repeated rows give their own
-    pieces; other columns of ``documents`` do not matter.
+    it), length, ids as little-endian unsigned 32-bit integers, and ids_crc32,
+    the CRC of these bytes. Without ``with_ids``, the ids stay in the task. A
+    null text counts as empty and gives its end id alone; repeated rows give
+    their own pieces; other columns of ``documents`` do not matter.
     """
     schema = StructType(
         [documents.schema["doc_id"], StructField("piece", LongType()), StructField("start", LongType()),
-         StructField("length", LongType()), StructField("ids", BinaryType())]
+         StructField("length", LongType()), StructField("ids_crc32", LongType())]
+        + [StructField("ids", BinaryType())] * with_ids
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,14 +60,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int = 1, siz
                 doc = np.repeat(np.arange(len(counts)), pieces)
                 piece = ranges(np.zeros(len(counts), np.int64), pieces)
                 length = np.minimum(size, counts[doc] - piece * size)
-                offsets = np.concatenate([[0], np.cumsum(length * 4)]).astype(np.int32)
-                data = pa.Array.from_buffers(
-                    pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))]
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(doc)), pa.array(piece), pa.array(piece * size), pa.array(length), data],
-                    ["doc_id", "piece", "start", "length", "ids"],
-                )
+                ends = np.cumsum(length * 4)
+                data = memoryview(ids.astype("<u4")).cast("B")
+                crc = [zlib.crc32(data[end - 4 * n : end]) for end, n in zip(ends.tolist(), length.tolist())]
+                columns = [pa.array(x, pa.int64()) for x in (piece, piece * size, length, crc)]
+                if with_ids:
+                    offsets = np.concatenate([[0], ends]).astype(np.int32)
+                    columns.append(pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(offsets), pa.py_buffer(data)]))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(doc)), *columns], schema.names)
 
     return documents.select("doc_id", "text").mapInArrow(run, schema)
 

@@ -55,8 +55,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of at most 4096 tokens."""
-    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), _word_tokenizer(), end_id=1)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+    documents = _table(spark, tables_dir, "documents")
+    return packing.pack(packing.token_pieces(documents, _word_tokenizer(), end_id=1, with_ids=False)).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 

@@ -12,14 +12,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from checkin_analytics.llm.batches import distinct_words, ranges
+from checkin_analytics.llm.batches import ascii_lower, distinct_words, ranges
 
 # Words whose ids a worker keeps; it starts afresh when there are more.
 KEPT_WORDS = 1_000_000
 # Words that are encoded as one text, with a mark between them.
 RUN = 500
 MARKS = "©®§¶¤|"
+# Tokenizers that lower-case texts and part letters from punctuation give the same ids
+# for the parts, of which there are fewer different ones than of whole words.
+PUNCTUATION = "([a-z])([.,;:!?|*#$%&()])"
 
 
 class WordIds:
@@ -33,13 +37,14 @@ class WordIds:
         encode = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
         if encode("one two\n3 ") != encode("one") + encode("two") + encode("3"):
             raise ValueError(f"{tokenizer_file} keeps white space; texts can't be encoded word by word")
+        self._parts = all(encode(f"Ab{p}") == encode("ab") + encode(p) for p in PUNCTUATION.split("[")[2][:-2])
         self._mark, self._mark_id = next((m, encode(m)[0]) for m in MARKS if len(encode(m)) == 1)
         self._forget()
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
-        self._first = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._first = np.zeros(1 << 16, np.int64)  # starts of the kept words' ids, and where the next will start
+        self._ids = np.zeros(1 << 18, np.uint32)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word, and all ids end to end."""
@@ -71,9 +76,12 @@ class WordIds:
         new = [words[i] for i in missing]
         lengths, ids = self._encode(new)
         found[missing] = np.arange(len(self._number), len(self._number) + len(new))
+        had, start = len(self._number), int(self._first[len(self._number)])
+        self._first = _with_room(self._first, had + len(new) + 1)
+        self._ids = _with_room(self._ids, start + len(ids))
+        self._first[had + 1 : had + 1 + len(new)] = start + np.cumsum(lengths)
+        self._ids[start : start + len(ids)] = ids
         self._number.update(zip(new, found[missing].tolist()))
-        self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +89,8 @@ class WordIds:
 
         A null text counts as the empty text.
         """
+        if self._parts and not pc.any(pc.match_substring(texts, "<|")).as_py():  # texts may hold special tokens
+            texts = pc.replace_substring_regex(ascii_lower(texts), PUNCTUATION, "\\1 \\2")
         bounds, codes, words = distinct_words(texts)
         word = self._numbers(words.to_pylist())[codes]
         lengths = self._first[word + 1] - self._first[word]
@@ -94,6 +104,15 @@ class WordIds:
         return ids, offsets
 
 
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    """The array, or a longer copy if it has fewer than ``size`` places."""
+    if len(array) >= size:
+        return array
+    longer = np.zeros(max(size, 2 * len(array)), array.dtype)
+    longer[: len(array)] = array
+    return longer
+
+
 _instances: dict[str, WordIds] = {}
 
 

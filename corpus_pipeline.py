@@ -36,7 +36,7 @@ def drop_repeated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer).drop("ids"))
+    return packing.pack(packing.token_pieces(docs, tokenizer, with_ids=False))
 
 
 STAGES = [
