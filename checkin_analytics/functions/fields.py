@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 # U+0020, which covers a trailing carriage return), an optional sign and ASCII
 # digits. Anything else (empty text, '7.0', full-width digits, a byte order
 # mark) is not an integer.
-_INTEGER_TEXT = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+_INTEGER_TEXT = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 
 # A coordinate: decimal number text, optionally with an exponent.
-_DECIMAL_TEXT = r"^[\x00-\x20]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*$"
+_DECIMAL_TEXT = r"^[\x00-\x20]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
 
 # An instant: ISO 8601 date and time, optional fraction of a second, and 'Z'
 # or a +HH:MM / -HH:MM offset.
-_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Title-free label of an hour slot, e.g. '[07:00, 08:00)'; 23 gives '[23:00, 24:00)'.
 _HOUR_LABEL_FORMAT = "[%02d:00, %02d:00)"

@@ -51,14 +51,6 @@ def community_sizes(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
     return sizes_of(community_members(checkins, friendships))
 
 
-def largest_of(sizes: DataFrame) -> DataFrame:
-    """Largest community size per location, ranked most first."""
-    largest = sizes.groupBy("location_id").agg(
-        F.max("community_size").alias("largest_community_size")
-    )
-    return ranked(largest, "largest_community_size", "location_id")
-
-
 def largest_communities(
     checkins: DataFrame, friendships: DataFrame, directed: bool = False
 ) -> DataFrame:
@@ -203,7 +195,9 @@ def friend_graph_components(friendships: DataFrame) -> DataFrame:
     labelled = users.join(labels.withColumnRenamed("node", "user_id"), "user_id", "left").select(
         "user_id", F.coalesce("component", "user_id").alias("component_id")
     )
-    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    labelled = cut_lineage(labelled)
+    # Written out, so that the join can be split where one component holds most users.
+    sizes = cut_lineage(labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size")))
     return labelled.join(sizes, "component_id").select("user_id", "component_id", "component_size")
 
 

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkin_analytics.runtime import cut_lineage
+
 from checkin_analytics.operators.rankings import ranked
 
 
@@ -97,7 +99,8 @@ def colocated_pairs(visits: DataFrame, pairs: DataFrame) -> DataFrame:
     ``visits`` are distinct (location_id, user_id); ``pairs`` come from
     :func:`pair_directions` (or any frame with columns a, b, fwd, bwd).
     """
-    places = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("places"))
+    # Written out, so that the joins on a hub user can be split.
+    places = cut_lineage(visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("places")))
     oriented = (
         pairs.join(places.withColumnRenamed("user_id", "a").withColumnRenamed("places", "pa"), "a")
         .join(places.withColumnRenamed("user_id", "b").withColumnRenamed("places", "pb"), "b")
@@ -125,7 +128,10 @@ def colocated_self_loops(visits: DataFrame, friendships: DataFrame) -> DataFrame
 
 def colocated_friends(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
     """Listed friendship rows (direction kept) whose two users visited the same location."""
-    visits = distinct_visits(checkins)
+    return _colocated_friends(cut_lineage(distinct_visits(checkins)), friendships)
+
+
+def _colocated_friends(visits: DataFrame, friendships: DataFrame) -> DataFrame:
     both = colocated_pairs(visits, pair_directions(friendships))
     forward = both.where("fwd").select(
         "location_id", F.col("a").alias("user_id"), F.col("b").alias("friend_id")
@@ -141,13 +147,13 @@ def colocated_friends(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
 
 def friend_overlap(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
     """For every visit, how many listed friends of its user also visited there (0 included)."""
-    arcs = colocated_friends(checkins, friendships)
+    visits = cut_lineage(distinct_visits(checkins))
+    arcs = _colocated_friends(visits, friendships)
     per_visit = arcs.groupBy("location_id", "user_id").agg(
         F.count(F.lit(1)).alias("friends_at_location")
     )
     return (
-        distinct_visits(checkins)
-        .join(per_visit, ["location_id", "user_id"], "left")
+        visits.join(per_visit, ["location_id", "user_id"], "left")
         .select(
             "location_id",
             "user_id",

@@ -107,14 +107,6 @@ def friendship_line_rejects(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_friendship_lines(lines: DataFrame) -> DataFrame:
-    """Typed friendship rows of the usable lines, keyed by (file_name, line_no)."""
-    judged = judge_friendship_lines(lines)
-    return judged.where(F.size("bad_fields") == 0).select(
-        "file_name", "line_no", "user_id", "friend_id"
-    )
-
-
 # Reference SQL (DuckDB dialect). Fields split at every tab; an integer allows
 # surrounding ASCII white space, a sign and ASCII digits that fit 64 bits.
 _FIELD_SQL = "string_split(line, chr(9))[{i}]"

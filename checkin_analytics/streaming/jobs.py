@@ -74,7 +74,22 @@ def line_stream(
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of tables, read as a stream of its files."""
     schema = LINE_SCHEMA if name.endswith("_lines") else CHECKIN_SCHEMA
-    return _file_stream(spark, schema, tables_dir, f"{name}.parquet", MAX_FILES_PER_TRIGGER)
+    # A table is one file or a folder of part files; a pattern lists either, a plain path only folders.
+    return _file_stream(spark, schema, f"{tables_dir}/{name}.parque[t]", None, MAX_FILES_PER_TRIGGER)
+
+
+def text_line_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """(file_name, line_no, line) rows from text files arriving in ``folder``.
+
+    Each file is read as one value, so that its lines can be numbered.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+    files = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.split(F.regexp_replace("value", "\\n\\z", ""), "\n", -1).alias("lines"),
+    )
+    numbered = F.transform("lines", lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line.alias("line")))
+    return files.select("file_name", F.inline(numbered))
 
 
 # Result tables -----------------------------------------------------------------
@@ -223,23 +238,22 @@ def _community_batches(
     pairs = pair_directions(friendships)
     visits_path = f"{state}/visits"
 
-    def known_visits() -> DataFrame:
-        return (
-            spark.read.schema("location_id BIGINT, user_id BIGINT")
-            .option("recursiveFileLookup", "true")
-            .parquet(visits_path)
-        )
+    def visits_before(batch_id: int) -> DataFrame:
+        # A replayed batch must not find the visits of its own earlier attempt.
+        stored = spark.read.parquet(visits_path).where(F.col("batch") < batch_id)
+        return stored.select("location_id", "user_id").distinct()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         seen = batch.select("location_id", "user_id").distinct()
-        new = cut_lineage(seen.join(known_visits(), ["location_id", "user_id"], "left_anti"))
+        known = visits_before(batch_id)
+        new = cut_lineage(seen.join(known, ["location_id", "user_id"], "left_anti"))
         if new.isEmpty():
             return
         touched = new.select("location_id").distinct()
-        visits = known_visits().join(touched, "location_id", "left_semi").unionByName(new)
+        visits = known.join(touched, "location_id", "left_semi").unionByName(new)
         largest = largest_from_visits(visits, pairs)
         largest.write.parquet(_attempt_folder(output, batch_id))
-        new.write.parquet(_attempt_folder(visits_path, batch_id))
+        new.write.mode("append").parquet(f"{visits_path}/batch={batch_id}")
 
     return write
 
@@ -253,9 +267,12 @@ def start_largest_communities(
     checkpoint: str,
     once: bool = True,
 ) -> StreamingQuery:
-    """Keep each location's largest community size current as check-ins arrive."""
+    """Keep each location's largest community size current as check-ins arrive.
+
+    Starting it again with the same folders goes on where it stopped.
+    """
     empty = spark.createDataFrame([], "location_id BIGINT, user_id BIGINT")
-    empty.write.mode("errorifexists").parquet(f"{state}/visits/initial")
+    empty.write.mode("ignore").parquet(f"{state}/visits/batch=-1")
     writer = checkins.writeStream.foreachBatch(_community_batches(spark, friendships, state, output))
     return _run(writer, checkpoint, once)
 
@@ -280,43 +297,33 @@ def streaming_largest_communities(spark: SparkSession, tables_dir: str) -> DataF
 # Raw line ingestion ------------------------------------------------------------------
 
 
-def _ingest_batches(typed: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        judged = cut_lineage(judge_checkin_lines(batch))
-        good = judged.where(F.size("bad_fields") == 0).select(
-            "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
-        )
-        bad = judged.where(F.size("bad_fields") > 0).select(
-            "file_name", "line_no", "line", "bad_fields"
-        )
-        good.write.parquet(_attempt_folder(typed, batch_id))
-        bad.write.parquet(_attempt_folder(quarantine, batch_id))
-
-    return write
-
-
 def start_line_ingest(
     lines: DataFrame, typed: str, quarantine: str, checkpoint: str, once: bool = True
-) -> StreamingQuery:
-    """Load streamed (file_name, line_no, line) rows into a typed table and a quarantine."""
-    writer = lines.writeStream.foreachBatch(_ingest_batches(typed, quarantine))
-    return _run(writer, checkpoint, once)
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Load streamed (file_name, line_no, line) rows into a typed table and a quarantine.
+
+    Each table is written by a query of its own through Spark's exactly-once
+    file sink, so a batch that is tried again leaves no copies.
+    """
+    judged = judge_checkin_lines(lines)
+    good = judged.where(F.size("bad_fields") == 0).select(
+        "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
+    )
+    bad = judged.where(F.size("bad_fields") > 0).select("file_name", "line_no", "line", "bad_fields")
+    good_writer = good.writeStream.format("parquet").option("path", typed)
+    bad_writer = bad.writeStream.format("parquet").option("path", quarantine)
+    return _run(good_writer, f"{checkpoint}/typed", once), _run(bad_writer, f"{checkpoint}/quarantine", once)
 
 
 def read_ingested(spark: SparkSession, typed: str) -> DataFrame:
-    """The typed check-in table of an ingest job, one row per (file_name, line_no)."""
-    rows = spark.read.schema(
-        "file_name STRING, line_no BIGINT, " + CHECKIN_SCHEMA
-    ).option("recursiveFileLookup", "true").parquet(typed)
-    return rows.dropDuplicates(["file_name", "line_no"])
+    """The typed check-in table of an ingest job."""
+    return spark.read.schema("file_name STRING, line_no BIGINT, " + CHECKIN_SCHEMA).parquet(typed)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined lines of an ingest job, one row per (file_name, line_no)."""
-    rows = spark.read.schema(
-        "file_name STRING, line_no BIGINT, line STRING, bad_fields ARRAY<STRING>"
-    ).option("recursiveFileLookup", "true").parquet(quarantine)
-    return rows.dropDuplicates(["file_name", "line_no"])
+    """The quarantined lines of an ingest job."""
+    schema = "file_name STRING, line_no BIGINT, line STRING, bad_fields ARRAY<STRING>"
+    return spark.read.schema(schema).parquet(quarantine)
 
 
 def streaming_checkin_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

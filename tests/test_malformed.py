@@ -97,3 +97,12 @@ def test_same_failures_with_ansi_mode_off(spark, scratch_dir, line):
         assert _run(spark, scratch_dir, [GOOD, line]) == DAMAGE[line]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_a_final_line_terminator_is_not_ignored(spark):
+    from checkin_analytics.functions import parse_instant, parse_long
+
+    row = spark.createDataFrame([("5\u0085", "5\r")], "a string, b string").select(parse_long("a"), parse_long("b")).first()
+    assert tuple(row) == (None, 5)
+    with pytest.raises(Exception, match="2010"):
+        spark.createDataFrame([("2010-01-01T10:00:00Z\n",)], "t string").select(parse_instant("t")).collect()

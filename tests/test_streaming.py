@@ -10,6 +10,7 @@ from checkin_analytics.operators import communities, rankings, social
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources.tables import read_checkin_lines, read_checkins, read_friendships
 from checkin_analytics.streaming import jobs
+from frames import checkins_df
 
 
 def _split(spark, df, folder, parts):
@@ -79,12 +80,9 @@ def test_communities_kept_current_across_restart(spark, data_dir, scratch_dir):
         spark, jobs.checkin_stream(spark, inbox, max_files=1), friendships, out, state, ckpt
     )
     _publish(pieces[2:], inbox)
-    writer_state = os.path.join(state, "visits", "initial")
-    assert os.path.isdir(writer_state)
-    # A restart resumes the same checkpoint and state folders.
-    stream = jobs.checkin_stream(spark, inbox, max_files=1)
-    writer = stream.writeStream.foreachBatch(jobs._community_batches(spark, friendships, state, out))
-    jobs._run(writer, ckpt, once=True)
+    jobs.start_largest_communities(
+        spark, jobs.checkin_stream(spark, inbox, max_files=1), friendships, out, state, ckpt
+    )
     final = jobs.read_result(
         spark, out, ["location_id"], "largest_community_size",
         "location_id BIGINT, largest_community_size BIGINT",
@@ -108,3 +106,42 @@ def test_line_ingest_puts_every_line_in_one_output(spark, data_dir, scratch_dir)
     assert _rows(bad.select("file_name", "line_no")) == _rows(
         raw_lines.checkin_line_rejects(lines).select("file_name", "line_no")
     )
+
+
+def test_line_ingest_from_text_files(spark, scratch_dir):
+    inbox = _stream_folder(scratch_dir, "inbox")
+    # Lines made up for the test; the second has no location.
+    for name, text in [("a.tsv", "1\t2010-01-01T10:00:00Z\t0\t0\t7\n2\t2010-01-01T10:00:00Z\n"), ("b.tsv", "3\t2010-01-02T11:00:00Z\t0\t0\t7")]:
+        with open(os.path.join(inbox, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    typed, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("typed", "bad", "ckpt"))
+    for _ in range(2):
+        jobs.start_line_ingest(jobs.text_line_stream(spark, inbox), typed, quarantine, ckpt)
+    good = _rows(spark.read.parquet(typed).select("file_name", "line_no", "user_id", "location_id"))
+    assert good == [("a.tsv", 1, 1, 7), ("b.tsv", 1, 3, 7)]
+    assert _rows(jobs.read_quarantine(spark, quarantine).select("file_name", "line_no")) == [("a.tsv", 2)]
+
+
+def test_streams_read_tables_of_several_part_files(spark, data_dir, scratch_dir):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in ("checkins", "friendships", "checkin_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    checkins = read_checkins(spark, source)
+    assert _rows(jobs.streaming_top_locations(spark, scratch_dir)) == _rows(rankings.top_locations(checkins))
+    assert _rows(jobs.streaming_top_users(spark, scratch_dir)) == _rows(rankings.top_users(checkins))
+    assert _rows(jobs.streaming_distinct_visits(spark, scratch_dir)) == _rows(social.distinct_visits(checkins))
+    assert jobs.streaming_checkin_line_ingest(spark, scratch_dir).count() == raw_lines.good_checkin_lines(
+        read_checkin_lines(spark, source)
+    ).count()
+
+
+def test_late_rows_of_a_later_batch_are_counted(spark, scratch_dir):
+    inbox = _stream_folder(scratch_dir, "inbox")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    for i, time in enumerate(["2010-03-01T10:30:00Z", "2010-03-01T12:00:00Z", "2010-02-01T10:59:00Z"]):
+        piece = os.path.join(scratch_dir, f"piece-{i}")
+        checkins_df(spark, [(1, time, 7)]).coalesce(1).write.parquet(piece)
+        _publish([piece], inbox)
+        jobs.start_keyed_counts(jobs.hourly_window_counts(jobs.checkin_stream(spark, inbox)), out, ckpt)
+    schema = "location_id BIGINT, window_start TIMESTAMP, freq BIGINT"
+    assert jobs.read_result(spark, out, ["location_id", "window_start"], "freq", schema).count() == 3
