@@ -49,11 +49,12 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], dict]) -> dict:
     depend on how the input was split.
     """
 
+    columns = {c: [] for c in ("doc_id", "text", "label", "weight")}
+
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [p for p in parts if len(p)]
-        columns = ["doc_id", "text", "label", "weight"]
-        whole = pd.concat(rows) if rows else pd.DataFrame({c: [] for c in columns})
+        whole = pd.concat(list(parts) or [pd.DataFrame(columns)])
         whole = whole.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
         yield pd.DataFrame({"model": [pickle.dumps(fit(whole))]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first()["model"])
+    row = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit(pd.DataFrame(columns))
