@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkin_analytics.functions import require_long
-
 
 def _required_user(c: str = "user_id") -> F.Column:
     return F.coalesce(
@@ -23,6 +21,12 @@ def _required_user(c: str = "user_id") -> F.Column:
     )
 
 
+def _required_place() -> F.Column:
+    """Key ``k`` of ``props``; a number in quotes is text, not an integer."""
+    message = F.concat(F.lit("event props key k is not an integer: "), F.coalesce("props", F.lit("<null>")))
+    return F.coalesce(F.from_json("props", "k BIGINT")["k"], F.raise_error(message).cast("long"))
+
+
 def checkins_from_events(events: DataFrame) -> DataFrame:
     """One stand-in check-in per event; checkin_time is the event timestamp.
 
@@ -35,7 +39,7 @@ def checkins_from_events(events: DataFrame) -> DataFrame:
         ts.alias("checkin_time"),
         F.lit(None).cast("double").alias("latitude"),
         F.lit(None).cast("double").alias("longitude"),
-        require_long(F.get_json_object("props", "$.k"), "event props key k").alias("location_id"),
+        _required_place().alias("location_id"),
     )
 
 

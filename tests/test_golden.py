@@ -107,6 +107,8 @@ def test_text_jobs_write_reports(spark, scratch_dir):
         jobs.run_top_users(spark, checkins, os.path.join(scratch_dir, "usr"))
         jobs.run_top_hours(spark, checkins, os.path.join(scratch_dir, "hrs"))
         jobs.run_largest_communities(spark, checkins, friends, os.path.join(scratch_dir, "com"))
+        jobs.run_largest_communities(spark, checkins, friends, os.path.join(scratch_dir, "rch"), directed=True)
+        assert _read_report(os.path.join(scratch_dir, "rch")) == COMMUNITY_REPORT  # every friendship is mutual
         assert _read_report(os.path.join(scratch_dir, "loc")) == LOCATION_REPORT
         assert _read_report(os.path.join(scratch_dir, "usr")) == USER_REPORT
         assert _read_report(os.path.join(scratch_dir, "hrs")) == HOUR_REPORT

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from checkin_analytics.functions import parse_long
 from checkin_analytics.plans import jobs
+from checkin_analytics.sources.events import checkins_from_events
 from checkin_analytics.sources.text import read_text_lines
 
 
@@ -57,3 +59,27 @@ def test_load_text_folder_with_quarantine(spark, scratch_dir):
         (3, ("user_id", "checkin_time", "location_id")),
     ]
     assert spark.read.parquet(typed).where(F.col("user_id").isNull()).count() == 0
+
+
+def test_load_friendship_text_folder(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "f.tsv"), "w", encoding="utf-8") as f:
+        f.write("1\t2\n2\tx\n3\n")
+    typed, bad, every = (os.path.join(scratch_dir, n) for n in ("typed", "bad", "every"))
+    jobs.run_load_friendship_text(spark, folder, typed, bad)
+    jobs.run_load_friendship_text(spark, folder, every)
+    assert [tuple(r)[1:] for r in spark.read.parquet(typed).collect()] == [(1, 1, 2)]
+    rejected = sorted((r.line_no, tuple(r.bad_fields)) for r in spark.read.parquet(bad).collect())
+    assert rejected == [(2, ("friend_id",)), (3, ("friend_id",))]
+    kept = sorted((r.line_no, r.user_id, r.friend_id) for r in spark.read.parquet(every).collect())
+    assert kept == [(1, 1, 2), (2, 2, None), (3, 3, None)]
+
+
+def test_event_place_must_be_an_integer(spark):
+    ddl = "ts STRING, user_id BIGINT, props STRING"
+    place = lambda props: checkins_from_events(spark.createDataFrame([("t", 1, props)], ddl)).select("location_id").collect()
+    assert place('{"a": 1, "k": 5}') == [(5,)]
+    for props in ('{"k": "5"}', '{"k": 5.5}', '{"a": 1}', "{", None):
+        with pytest.raises(Exception, match="key k"):
+            place(props)
