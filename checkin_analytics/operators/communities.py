@@ -75,18 +75,22 @@ def largest_from_visits(visits: DataFrame, pairs: DataFrame) -> DataFrame:
     linked visitors, or 1 where no visitor has a linked visitor, so the visits
     are not joined to the labels. ``pairs`` come from ``pair_directions``.
     """
-    links = colocated_pairs(visits, pairs).select("location_id", "a", "b")
-    labels = connected_components(links, ["location_id"], "a", "b")
-    biggest = (
+    biggest = largest_linked(colocated_pairs(visits, pairs))
+    locations = visits.select("location_id").distinct()
+    return locations.join(biggest, "location_id", "left").select(
+        "location_id", F.coalesce("n", F.lit(1)).cast("long").alias("largest_community_size")
+    )
+
+
+def largest_linked(pairs: DataFrame) -> DataFrame:
+    """(location_id, n): size of the largest community of every location with co-located pairs."""
+    labels = connected_components(pairs.select("location_id", "a", "b"), ["location_id"], "a", "b")
+    return (
         labels.groupBy("location_id", "component")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("location_id")
         .agg(F.max("n").alias("n"))
     )
-    locations = visits.select("location_id").distinct()
-    return locations.join(biggest, "location_id", "left").select(
-        "location_id", F.coalesce("n", F.lit(1)).cast("long").alias("largest_community_size")
-    )
 
 
 def largest_community_members(checkins: DataFrame, friendships: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ CASES = {
     "two components": ([1, 2, 3, 4, 5], both((1, 2), (3, 4), (4, 5)), 3, 3),
     "self-loop and duplicate": ([1, 2], [(1, 1)] + both((1, 2)) + both((1, 2)), 2, 2),
     "one-way cycle": ([1, 2, 3], [(1, 2), (2, 3), (3, 1)], 3, 3),
-    "inward star": ([1, 2, 3], [(1, 3), (2, 3)], 3, 2),
+    "one-way cycle with a tail, beside a pair": ([1, 2, 3, 4, 5, 6], [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6)], 4, 4),
+    "one-way cycle behind a follower": ([1, 2, 3, 4], [(4, 1), (1, 2), (2, 3), (3, 1)], 4, 4),
+    "inward star":([1, 2, 3], [(1, 3), (2, 3)], 3, 2),
     "outward star": ([1, 2, 3], [(3, 1), (3, 2)], 3, 3),
     "diamond, end counted once": ([1, 2, 3, 4], [(1, 2), (1, 3), (2, 4), (3, 4)], 4, 4),
     "mutual pair with two followers": ([1, 2, 3, 4], both((1, 2)) + [(3, 1), (4, 2)], 4, 3),
