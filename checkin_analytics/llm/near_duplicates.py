@@ -10,6 +10,11 @@ so the depth adapts to each region and no region is ever compared pair by pair.
 Candidates are confirmed on their full shingle sets, and the links' connected
 components are the groups. Candidates from a few orders go first. They connect
 most of each group, so among the others only those between groups are left.
+
+Where more documents share a prefix than are taken as neighbours, links can be
+missing. If such a crowd still holds several groups, an exact search finds all
+links between them: similar sets share one of their rarest shingles, and the
+smaller of two sets needs only its rarest ninth for that.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from checkin_analytics.llm.batches import ascii_lower, distinct_words, text_bytes, text_slices
 from checkin_analytics.operators.components import connected_components
@@ -129,7 +135,11 @@ def _matrix(column: pa.Array, kind: str) -> np.ndarray:
 
 
 def candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of classes that are neighbours in an order, with the first such order."""
+    """Pairs (a, b), a < b, of classes that are neighbours in an order, with the first such order.
+
+    Rows with a ``run`` instead of b list the members of each crowd: classes
+    that share a prefix but were not all compared with each other.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,8 +153,16 @@ def candidates(classes: DataFrame) -> DataFrame:
                     ["order", "key", "node", "n_shingles"],
                 )
 
+    def members(order: np.ndarray, key: np.ndarray, node: np.ndarray, crowded: np.ndarray) -> pa.RecordBatch:
+        run = order[crowded].astype(np.uint64)
+        for j in range(DEPTH):
+            run = _mixed(run * _MIX + key[crowded, j])
+        none = pa.nulls(len(run), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(node[crowded]), none, pa.array(run.view(np.int64)), pa.array(order[crowded])], names)
+
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held = first = None
+        same = lambda order, key, one: (order == one[0]) & (key[:, :DEPTH] == one[1]).all(axis=1)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -152,6 +170,14 @@ def candidates(classes: DataFrame) -> DataFrame:
             # The last rows are seen again with the next batch; pairs found twice are merged later.
             order, key, node, size = now if held is None else [np.concatenate(x) for x in zip(held, now)]
             held = [x[-LOOK:] for x in (order, key, node, size)]
+            first = first or (order[0], key[0, :DEPTH].copy())
+            # The first and the last prefix may go on in other tasks.
+            crowded = same(order, key, first)
+            beyond = NEIGHBOURS + 1
+            far = (order[beyond:] == order[:-beyond]) & (key[beyond:, :DEPTH] == key[:-beyond, :DEPTH]).all(axis=1)
+            for step in range(beyond + 1):
+                crowded[step : step + len(far)] |= far
+            yield members(order, key, node, crowded)
             taken = np.zeros(len(node), np.int64)
             found = []
             for step in range(1, min(LOOK, len(node) - 1) + 1):
@@ -164,13 +190,85 @@ def candidates(classes: DataFrame) -> DataFrame:
                 found.append((order[at], node[at], node[at + step]))
             if found:
                 order, left, right = (np.concatenate(x) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), pa.array(order)], ["a", "b", "order"]
-                )
+                none = pa.nulls(len(left), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right)), none, pa.array(order)], names)
+        if held is not None:
+            order, key, node, _ = held
+            yield members(order, key, node, same(order, key, (order[-1], key[-1, :DEPTH])))
 
+    names = ["a", "b", "run", "order"]
     entries = classes.select("node", "n_shingles", "signature").mapInArrow(keys, "order int, key binary, node long, n_shingles long")
     ordered = entries.repartitionByRange("order", "key", "node").sortWithinPartitions("order", "key", "node")
-    return ordered.mapInArrow(neighbours, "a long, b long, order int").groupBy("a", "b").agg(F.min("order").alias("order"))
+    found = ordered.mapInArrow(neighbours, "a long, b long, run long, order int")
+    return found.groupBy("a", "b", "run").agg(F.min("order").alias("order"))
+
+
+def open_crowds(found: DataFrame, groups: DataFrame) -> DataFrame:
+    """node and component of the classes in crowds that hold several groups."""
+    members = found.where("run IS NOT NULL").select("run", F.col("a").alias("node")).join(groups, "node", "left")
+    members = members.select("run", "node", F.coalesce("component", "node").alias("component"))
+    several = members.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(several, "run", "left_semi").select("node", "component").distinct()
+
+
+def rare_shingle_pairs(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of classes in different components, among them all that are similar enough.
+
+    Each set is put in one order, rarest shingles first. ``reach`` counts the
+    shingles from one to the end of its set, so it bounds what two sets share
+    from their first common shingle on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                values = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
+                n = np.array([len(v) for v in values])
+                same = [np.repeat(x, n) for x in (part.column("node").to_numpy(), part.column("component").to_numpy(), n)]
+                columns = [pa.array(x) for x in (*same, np.concatenate(values))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "component", "n", "shingle"])
+
+    each = cut_lineage(sets.join(crowd, "node").mapInArrow(run, "node long, component long, n long, shingle long"))
+    # A shingle found in one component only is never shared by two.
+    common = (
+        each.groupBy("shingle")
+        .agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("shingle", "sets")
+    )
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    larger = cut_lineage(
+        each.join(common, "shingle")
+        .withColumn("reach", F.row_number().over(rarest_last))
+        .where(F.col("reach") * 100 >= F.col("n") * SIMILARITY_PERCENT)
+        .drop("sets")
+    )
+    both = 100 + SIMILARITY_PERCENT
+    smaller = larger.where(F.col("reach") * both >= F.col("n") * (2 * SIMILARITY_PERCENT))
+
+    def named(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "shingle"))
+
+    def bounds(rows: DataFrame, side: str) -> DataFrame:
+        ranges = F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach")
+        return named(rows.groupBy("shingle", "component").agg(*ranges), side)
+
+    # Components meet first, so that no pair within one is ever formed.
+    shared = f"{SIMILARITY_PERCENT} * (low_a + low_b)"
+    meeting = bounds(smaller, "a").join(bounds(larger, "b"), "shingle").where(
+        f"component_a != component_b AND low_a <= high_b AND {SIMILARITY_PERCENT} * low_b <= 100 * high_a "
+        f"AND {both} * reach_a >= {shared} AND {both} * reach_b >= {shared}"
+    )
+    shared = f"{SIMILARITY_PERCENT} * (n_a + n_b)"
+    return (
+        meeting.select("shingle", "component_a", "component_b")
+        .join(named(smaller, "a"), ["shingle", "component_a"])
+        .join(named(larger, "b"), ["shingle", "component_b"])
+        .where(f"n_a <= n_b AND {SIMILARITY_PERCENT} * n_b <= 100 * n_a AND {both} * reach_a >= {shared} AND {both} * reach_b >= {shared}")
+        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+        .distinct()
+    )
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,8 +318,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
         .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("one"))
         .select("digest", F.col("one.doc_id").alias("node"), "one.n_shingles", "one.signature")
     )
-    pairs = cut_lineage(candidates(classes))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    found = cut_lineage(candidates(classes))
+    pairs = found.where("run IS NULL")
+    involved = found.select(F.explode(F.array("a", "b")).alias("node")).where("node IS NOT NULL").distinct()
     sets = cut_lineage(_shingles(documents, cut_lineage(involved), words))
     links = cut_lineage(confirmed(pairs.where(F.col("order") < FIRST_ORDERS), sets))
     groups = cut_lineage(connected_components(links, src="a", dst="b"))
@@ -234,7 +333,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
     )
     more = cut_lineage(confirmed(between, sets))
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), src="a", dst="b")
+        links = links.unionByName(more)
+        groups = cut_lineage(connected_components(links, src="a", dst="b"))
+    crowd = cut_lineage(open_crowds(found, groups))
+    if not crowd.isEmpty():
+        missing = cut_lineage(confirmed(rare_shingle_pairs(crowd, sets), sets))
+        if not missing.isEmpty():
+            groups = connected_components(links.unionByName(missing), src="a", dst="b")
     named = classes.select("digest", "node").join(groups, "node", "left")
     named = cut_lineage(named.select("digest", F.coalesce("component", "node").alias("component")))
     return (

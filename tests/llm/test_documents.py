@@ -149,6 +149,14 @@ def test_near_duplicates_match_all_pairs(spark, words):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_documents_linked_only_by_a_crowded_template_form_one_group(spark):
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = [template] + [f"{template} " + " ".join(f"own{i}x{j}" for j in range(22)) for i in range(2000)]
+    docs = spark.createDataFrame([((i * 7919) % 2001, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicates(docs, words=1).collect()
+    assert len(rows) == 2001 and {r.component_id for r in rows} == {0}
+
+
 def _held_out(spark, data_dir, fit, score, target, threshold):
     from pyspark.sql import functions as F
 
