@@ -8,8 +8,10 @@ raises the sum of squared fills, so the search ends; it stops early when no
 smaller number of sequences is possible.
 
 Pieces are dealt evenly to tasks of ``GROUP`` pieces; what their underfull
-sequences hold is then dealt anew to fewer tasks, until one task holds all
-that is left, so splitting the work costs almost no sequences.
+sequences hold is then dealt anew to fewer tasks, so splitting the work costs
+almost no sequences. No task takes more than ``GROUP`` pieces: where most pieces
+cannot fill sequences, the last tasks finish them side by side, each with the
+same mix of lengths.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from checkin_analytics.llm.batches import ranges, text_slices
@@ -152,18 +155,23 @@ def pack(pieces: DataFrame, size: int = SIZE, group: int = GROUP) -> DataFrame:
     are replaced.
     """
     pieces = cut_lineage(pieces.drop("sequence_id", "offset"))
-    left, final, level = pieces, [], 0
+    left, final, level, largest = pieces, [], 0, max(group, GROUP)
+    count, settling = left.count(), True
     while True:
-        tasks = max(1, -(-left.count() // group))
-        placed = _packed(left, tasks, size, level, last=tasks == 1)
-        if tasks == 1:
+        tasks = max(1, -(-count // group))
+        last = tasks == 1 or not settling
+        placed = _packed(left, tasks, size, level, last)
+        if last:
             final.append(placed)
             break
         placed = cut_lineage(placed)
         final.append(placed.where("sequence_id IS NOT NULL"))
         left = placed.where("sequence_id IS NULL").drop("sequence_id", "offset")
         level += 1
-        group = max(group, -(-left.count() * 4 // tasks))  # at most a quarter of the tasks next time
+        before, count = count, left.count()
+        # Rounds go on while tasks can grow or each round settles half of its pieces.
+        settling = group < largest or 2 * count <= before
+        group = min(largest, max(group, -(-count * 4 // tasks)))
     whole = final[0]
     for part in final[1:]:
         whole = whole.unionByName(part)
@@ -191,4 +199,7 @@ def _packed(pieces: DataFrame, tasks: int, size: int, level: int, last: bool) ->
         whole = table.append_column("sequence_id", places[0]).append_column("offset", places[1])
         yield from whole.to_batches(max_chunksize=10_000)
 
-    return pieces.repartition(tasks).mapInArrow(run, schema)
+    # Every partition deals its pieces in the order of their lengths, one to each task in turn.
+    turn = F.monotonically_increasing_id() % 2**33 + F.xxhash64(F.spark_partition_id()) % tasks
+    dealt = pieces.sortWithinPartitions("length").withColumn("sequence_id", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "sequence_id").drop("sequence_id").mapInArrow(run, schema)

@@ -82,6 +82,13 @@ def test_packing_places_every_token_once(odd, word_file, expected):
         assert [o for o, _ in sorted(places)] == ends[:-1].tolist() and ends[-1] <= packing.SIZE
 
 
+def test_pieces_that_cannot_fill_sequences_are_finished_side_by_side(spark):
+    pieces = spark.range(45_000).selectExpr("id AS doc_id", "2500L AS length")
+    rows = packing.pack(pieces).selectExpr("doc_id", "sequence_id", "sequence_id >> 32 AS task").cache()
+    assert rows.select("doc_id").distinct().count() == rows.select("sequence_id").distinct().count() == rows.count() == 45_000
+    assert max(r["count"] for r in rows.groupBy("task").count().collect()) <= packing.GROUP
+
+
 def test_local_search_empties_bins():
     lengths = np.random.default_rng(0).integers(1200, 2500, 2000)
     first = packing.best_fit(lengths, 4096)
