@@ -19,6 +19,20 @@ from pyspark.sql.window import Window
 from checkin_analytics.functions import field, parse_double, require_long
 
 
+def line_blocks(raw: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Per file block of (block_start, row_id) rows: its first row id and the file's lines before it."""
+    # At most a few rows per file.
+    blocks = raw.groupBy(file_col, "block_start").agg(
+        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("lines")
+    )
+    earlier = Window.partitionBy(file_col).orderBy("block_start").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return blocks.withColumn(
+        "lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    ).drop("lines")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path``: (file_name, line_no, line).
 
@@ -35,17 +49,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    # Per block: first row id and line count; at most a few rows per file.
-    blocks = raw.groupBy("file_name", "block_start").agg(
-        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("lines")
-    )
-    earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    blocks = blocks.withColumn(
-        "lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0))
-    ).drop("lines")
-    return raw.join(blocks, ["file_name", "block_start"]).select(
+    return raw.join(line_blocks(raw), ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
         "line",

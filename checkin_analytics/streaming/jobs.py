@@ -31,6 +31,7 @@ from checkin_analytics.sources.tables import (
     LINE_SCHEMA,
     read_friendships,
 )
+from checkin_analytics.sources.text import line_blocks
 
 # Files taken per micro-batch: bounds the size of a batch on a large backlog.
 MAX_FILES_PER_TRIGGER = 64
@@ -79,17 +80,18 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def text_line_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """(file_name, line_no, line) rows from text files arriving in ``folder``.
+    """Lines of text files arriving in ``folder``: (file_name, file_path, block_start, line).
 
-    Each file is read as one value, so that its lines can be numbered.
+    Large files are split into blocks. :func:`start_line_ingest` numbers the
+    lines, as that takes the line counts of a file's earlier blocks.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files)
-    files = reader.text(folder, wholetext=True).select(
+    return reader.text(folder, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.regexp_replace("value", "\\n\\z", ""), "\n", -1).alias("lines"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
     )
-    numbered = F.transform("lines", lambda line, i: F.struct((i + 1).cast("long").alias("line_no"), line.alias("line")))
-    return files.select("file_name", F.inline(numbered))
 
 
 # Result tables -----------------------------------------------------------------
@@ -297,33 +299,65 @@ def streaming_largest_communities(spark: SparkSession, tables_dir: str) -> DataF
 # Raw line ingestion ------------------------------------------------------------------
 
 
+def _numbered(batch: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) rows of a batch of :func:`text_line_stream`, which holds whole files."""
+    raw = batch.withColumn("row_id", F.monotonically_increasing_id())
+    blocks = F.broadcast(line_blocks(raw, "file_path"))
+    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
+    return raw.join(blocks, ["file_path", "block_start"]).select("file_name", line_no.alias("line_no"), "line")
+
+
+def _write_once(rows: DataFrame, output: str, batch_id: int) -> None:
+    """Write a batch into a folder of its own, which appears when it is complete and is never written again."""
+    spark = rows.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    target = path(f"{output.rstrip('/')}/batch={batch_id}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    attempt = f"{output.rstrip('/')}/_attempt-{uuid.uuid4().hex}"  # readers pass over such names
+    rows.write.parquet(attempt)
+    if not files.rename(path(attempt), target):
+        raise RuntimeError(f"cannot rename {attempt} to {target}")
+
+
 def start_line_ingest(
     lines: DataFrame, typed: str, quarantine: str, checkpoint: str, once: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Load streamed (file_name, line_no, line) rows into a typed table and a quarantine.
+    """Load streamed (file_name, line_no, line) rows, or those of :func:`text_line_stream`, into a typed table and a quarantine.
 
-    Each table is written by a query of its own through Spark's exactly-once
-    file sink, so a batch that is tried again leaves no copies.
+    Each table is written by a query of its own, so that a batch that is tried
+    again leaves no copies: numbered rows through Spark's exactly-once file
+    sink, lines of text files into one folder per batch.
     """
-    judged = judge_checkin_lines(lines)
-    good = judged.where(F.size("bad_fields") == 0).select(
-        "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
-    )
-    bad = judged.where(F.size("bad_fields") > 0).select("file_name", "line_no", "line", "bad_fields")
-    good_writer = good.writeStream.format("parquet").option("path", typed)
-    bad_writer = bad.writeStream.format("parquet").option("path", quarantine)
+
+    def good(rows: DataFrame) -> DataFrame:
+        return judge_checkin_lines(rows).where(F.size("bad_fields") == 0).select(
+            "file_name", "line_no", "user_id", "checkin_time", "latitude", "longitude", "location_id"
+        )
+
+    def bad(rows: DataFrame) -> DataFrame:
+        judged = judge_checkin_lines(rows).where(F.size("bad_fields") > 0)
+        return judged.select("file_name", "line_no", "line", "bad_fields")
+
+    def writer(select: Callable[[DataFrame], DataFrame], output: str):
+        if "line_no" in lines.columns:
+            return select(lines).writeStream.format("parquet").option("path", output)
+        return lines.writeStream.foreachBatch(lambda batch, n: _write_once(select(_numbered(batch)), output, n))
+
+    good_writer, bad_writer = writer(good, typed), writer(bad, quarantine)
     return _run(good_writer, f"{checkpoint}/typed", once), _run(bad_writer, f"{checkpoint}/quarantine", once)
 
 
 def read_ingested(spark: SparkSession, typed: str) -> DataFrame:
     """The typed check-in table of an ingest job."""
-    return spark.read.schema("file_name STRING, line_no BIGINT, " + CHECKIN_SCHEMA).parquet(typed)
+    return spark.read.schema("file_name STRING, line_no BIGINT, " + CHECKIN_SCHEMA).parquet(typed).drop("batch")
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     """The quarantined lines of an ingest job."""
     schema = "file_name STRING, line_no BIGINT, line STRING, bad_fields ARRAY<STRING>"
-    return spark.read.schema(schema).parquet(quarantine)
+    return spark.read.schema(schema).parquet(quarantine).drop("batch")
 
 
 def streaming_checkin_line_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

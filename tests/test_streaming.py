@@ -122,6 +122,22 @@ def test_line_ingest_from_text_files(spark, scratch_dir):
     assert _rows(jobs.read_quarantine(spark, quarantine).select("file_name", "line_no")) == [("a.tsv", 2)]
 
 
+def test_large_text_files_are_ingested_in_blocks(spark, scratch_dir):
+    inbox = _stream_folder(scratch_dir, "inbox")
+    with open(os.path.join(inbox, "a.tsv"), "w", encoding="utf-8") as f:  # lines made up for the test
+        f.writelines(f"{i}\t2010-01-01T10:00:00Z\t0\t0\t7\n" for i in range(1, 1001))
+    typed, quarantine, ckpt = (os.path.join(scratch_dir, n) for n in ("typed", "bad", "ckpt"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        jobs.start_line_ingest(jobs.text_line_stream(spark, inbox), typed, quarantine, ckpt)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = jobs.read_ingested(spark, typed)
+    assert _rows(rows.select("line_no", "user_id")) == [(i, i) for i in range(1, 1001)]
+    assert spark.read.parquet(typed).select("_metadata.file_path").distinct().count() > 1
+
+
 def test_streams_read_tables_of_several_part_files(spark, data_dir, scratch_dir):
     source = os.path.join(data_dir, "sf0.001")
     for name in ("checkins", "friendships", "checkin_lines"):
