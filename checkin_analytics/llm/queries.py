@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkin_analytics.llm import chat_perspectives as chat
-from checkin_analytics.llm import exact_search, graph_search, near_duplicates, packing, piece_codec, pseudo_likelihood, quality, token_files, toxicity
+from checkin_analytics.llm import embedding_groups as groups
+from checkin_analytics.llm import exact_search, graph_search, importance_sampling, near_duplicates, packing, piece_codec, pseudo_likelihood, quality, token_files, toxicity
 from checkin_analytics.runtime import scratch_path
 
 
@@ -102,3 +103,13 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pseudo-likelihood of every document under a masked language model of all documents."""
     documents = _table(spark, tables_dir, "documents")
     return pseudo_likelihood.score_likelihood(documents, pseudo_likelihood.fit_language_model(documents))
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, among those of its label."""
+    return groups.embedding_groups(_table(spark, tables_dir, "embeddings"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark texts."""
+    return importance_sampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
