@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checkin_analytics.operators import approx, communities, quality, rankings, reach, social
+from checkin_analytics.operators import approx, bridges, communities, movement, quality, rankings, reach, social, suggestions
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources import reports
 from checkin_analytics.sources.events import (
@@ -126,6 +126,22 @@ def duplicate_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_checkins(read_checkins(spark, tables_dir))
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.friend_suggestions(read_friendships(spark, tables_dir))
+
+
+def location_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suggestions.location_suggestions(*_both(spark, tables_dir))
+
+
+def location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.location_moves(read_checkins(spark, tables_dir))
+
+
+def friend_led_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.friend_led_visits(*_both(spark, tables_dir))
+
+
 # Communities and reach ---------------------------------------------------------
 
 
@@ -141,6 +157,10 @@ def largest_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return communities.largest_communities(*_both(spark, tables_dir))
 
 
+def community_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bridges.community_bridges(*_both(spark, tables_dir))
+
+
 def largest_community_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return communities.largest_community_members(*_both(spark, tables_dir))
 
@@ -224,6 +244,10 @@ def approx_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_locations(read_checkins(spark, tables_dir), 10)
 
 
+def approx_shared_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_shared_visitors(read_checkins(spark, tables_dir))
+
+
 def approx_visitors_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_visitors_per_location(read_checkins(spark, tables_dir))
 

@@ -6,6 +6,7 @@ import bisect
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from checkin_analytics.operators import approx, rankings
 from checkin_analytics.sources.tables import read_checkins
@@ -55,3 +56,21 @@ def test_quantiles_of_checkins_per_user(checkins):
         high = bisect.bisect_right(counts, r.checkins_at_quantile)
         target = r.quantile * users
         assert low - 0.01 * users <= target <= high + 0.01 * users
+
+
+def test_shared_visitors_stay_within_their_error(spark, data_dir):
+    """Also when later check-ins are added to stored summaries."""
+    checkins = read_checkins(spark, os.path.join(data_dir, "sf0.1"))
+    top = {r["location_id"] for r in rankings.top_locations_by_visitors(checkins).limit(100).collect()}
+    visitors = {}
+    for row in checkins.select("location_id", "user_id").distinct().collect():
+        if row["location_id"] in top:
+            visitors.setdefault(row["location_id"], set()).add(row["user_id"])
+    half = F.xxhash64("user_id", "checkin_time") % 2 == 0
+    added = approx.add_to_summaries(approx.visitor_summaries(checkins.where(half)), checkins.where(~half))
+    for pairs in (approx.approx_shared_visitors(checkins), approx.shared_visitors(added, rankings.top_locations_by_visitors(checkins).limit(100))):
+        rows = pairs.collect()
+        assert len(rows) == len(top) * (len(top) - 1) // 2
+        for a, b, estimate in rows:
+            shared, either = len(visitors[a] & visitors[b]), len(visitors[a] | visitors[b])
+            assert a < b and abs(estimate - shared) <= 0.1 * (either * shared) ** 0.5
