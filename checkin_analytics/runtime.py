@@ -1,7 +1,8 @@
 """Session-level helpers: the shared checkpoint folder and lineage cuts.
 
-Intermediate tables written here are not deleted by the library; the folder
-is scratch space that the cluster's retention policy cleans.
+Intermediate tables of batch queries stay, as their results may still be read
+from them; the folder is scratch space that the cluster's retention policy
+cleans. Streaming jobs delete theirs after each batch (``temporary_tables``).
 
 Iterative jobs (connected components, reachability) and streaming jobs keep
 their intermediate state in the folder the cluster names in
@@ -12,9 +13,14 @@ an executor; this library never falls back to an executor-local folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises if none is set."""
@@ -51,10 +57,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, "cut")
+    made = _temporary.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`cut_lineage` writes inside the block when it ends."""
+    made: list[str] = []
+    before = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(before)
+        for name in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage_keep_partitions(df: DataFrame) -> DataFrame:
     """Like :func:`cut_lineage`, but keeps each partition's rows together and in order.
 

@@ -5,25 +5,22 @@ Spark's state store under a checkpoint folder, and writes a result table that
 is updated by key. Restarts resume from the checkpoint; no row is lost or
 counted twice.
 
-Result tables are written by ``foreachBatch`` into a new folder per batch
-attempt, never overwriting anything. Counts only grow, so the current value of
-a key is its largest written value, and a batch that is replayed after a
-failure writes the same rows again without changing that maximum. Append-only
-outputs (distinct visits) use Spark's exactly-once file sink.
+Keyed results are written by ``foreachBatch`` into a versioned table that is
+compacted as it grows (see ``versions``). Counts only grow, so the current value
+of a key is its largest written value. Append-only outputs (distinct visits) use
+Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from checkin_analytics.functions import hour_label, parse_instant, require_hour
-from checkin_analytics.operators.communities import largest_from_visits
-from checkin_analytics.operators.social import pair_directions
+from checkin_analytics.operators.social import undirected_friendships
 from checkin_analytics.runtime import cut_lineage, scratch_path
 from checkin_analytics.sources.lines import judge_checkin_lines
 from checkin_analytics.sources.tables import (
@@ -32,6 +29,8 @@ from checkin_analytics.sources.tables import (
     read_friendships,
 )
 from checkin_analytics.sources.text import line_blocks
+from checkin_analytics.streaming.communities import community_batches, community_state
+from checkin_analytics.streaming.versions import VersionedTable, write_once
 
 # Files taken per micro-batch: bounds the size of a batch on a large backlog.
 MAX_FILES_PER_TRIGGER = 64
@@ -97,17 +96,6 @@ def text_line_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILE
 # Result tables -----------------------------------------------------------------
 
 
-def _attempt_folder(output: str, batch_id: int) -> str:
-    return f"{output.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex}"
-
-
-def _append_batches(output: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_attempt_folder(output, batch_id))
-
-    return write
-
-
 def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
@@ -117,18 +105,24 @@ def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return query
 
 
+def result_table(spark: SparkSession, output: str, keys: Sequence[str], measure: str, schema: str) -> VersionedTable:
+    """A keyed result table whose measure only grows."""
+    return VersionedTable(spark, output, schema, lambda rows: rows.groupBy(*keys).agg(F.max(measure).alias(measure)))
+
+
 def read_result(spark: SparkSession, output: str, keys: list[str], measure: str, schema: str) -> DataFrame:
-    """Current value of every key of a keyed result table: its largest written value."""
-    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(output)
-    return rows.groupBy(*keys).agg(F.max(measure).alias(measure))
+    """Current value of every key of a keyed result table."""
+    return result_table(spark, output, keys, measure, schema).current()
 
 
 def start_keyed_counts(
     counts: DataFrame, output: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a keyed result table."""
-    writer = counts.writeStream.outputMode("update").foreachBatch(_append_batches(output))
-    return _run(writer, checkpoint, once)
+    """Run a streaming aggregation in update mode into a keyed result table; its last column is the count."""
+    *keys, measure = counts.columns
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema)
+    table = result_table(counts.sparkSession, output, keys, measure, schema)
+    return _run(counts.writeStream.outputMode("update").foreachBatch(table.add), checkpoint, once)
 
 
 # Rankings kept current -----------------------------------------------------------
@@ -228,36 +222,18 @@ def streaming_distinct_visits(spark: SparkSession, tables_dir: str) -> DataFrame
 # Communities kept current --------------------------------------------------------
 
 
-def _community_batches(
-    spark: SparkSession, friendships: DataFrame, state: str, output: str
-) -> Callable[[DataFrame, int], None]:
-    """Per batch: add the new visits and recompute communities of the touched locations.
-
-    Only locations that gained a visitor are recomputed, over all their visits
-    so far. Sizes only grow as visitors arrive, so the result table keeps the
-    largest value written per location.
-    """
-    pairs = pair_directions(friendships)
-    visits_path = f"{state}/visits"
-
-    def visits_before(batch_id: int) -> DataFrame:
-        # A replayed batch must not find the visits of its own earlier attempt.
-        stored = spark.read.parquet(visits_path).where(F.col("batch") < batch_id)
-        return stored.select("location_id", "user_id").distinct()
+LARGEST_SCHEMA = "largest_community_size BIGINT"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.select("location_id", "user_id").distinct()
-        known = visits_before(batch_id)
-        new = cut_lineage(seen.join(known, ["location_id", "user_id"], "left_anti"))
-        if new.isEmpty():
-            return
-        touched = new.select("location_id").distinct()
-        visits = known.join(touched, "location_id", "left_semi").unionByName(new)
-        largest = largest_from_visits(visits, pairs)
-        largest.write.parquet(_attempt_folder(output, batch_id))
-        new.write.mode("append").parquet(f"{visits_path}/batch={batch_id}")
 
-    return write
+def _start_communities(
+    spark: SparkSession, checkins: DataFrame, friendships: DataFrame, groups: dict[str, str], output: str, state: str, checkpoint: str, once: bool
+) -> StreamingQuery:
+    friends = cut_lineage(undirected_friendships(friendships))
+    schema = ", ".join(f"{name} {kind}" for name, kind in groups.items()) + ", " + LARGEST_SCHEMA
+    result = result_table(spark, output, list(groups), "largest_community_size", schema)
+    visitors = lambda batch: batch.select(*groups, F.col("user_id").alias("node"))
+    write = community_batches(community_state(spark, state, groups), list(groups), visitors, friends, result.add)
+    return _run(checkins.writeStream.foreachBatch(write), checkpoint, once)
 
 
 def start_largest_communities(
@@ -273,27 +249,40 @@ def start_largest_communities(
 
     Starting it again with the same folders goes on where it stopped.
     """
-    empty = spark.createDataFrame([], "location_id BIGINT, user_id BIGINT")
-    empty.write.mode("ignore").parquet(f"{state}/visits/batch=-1")
-    writer = checkins.writeStream.foreachBatch(_community_batches(spark, friendships, state, output))
-    return _run(writer, checkpoint, once)
+    return _start_communities(spark, checkins, friendships, {"location_id": "BIGINT"}, output, state, checkpoint, once)
+
+
+def start_daily_communities(
+    spark: SparkSession,
+    checkins: DataFrame,
+    friendships: DataFrame,
+    output: str,
+    state: str,
+    checkpoint: str,
+    once: bool = True,
+) -> StreamingQuery:
+    """Keep the largest community size of each location and UTC day current; rows may come in any order, however late."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_instant("checkin_time")) / 86_400).cast("int"))
+    groups = {"location_id": "BIGINT", "day": "DATE"}
+    return _start_communities(spark, checkins.withColumn("day", day), friendships, groups, output, state, checkpoint, once)
+
+
+def _stream_communities(spark: SparkSession, tables_dir: str, start: Callable[..., StreamingQuery], keys: dict[str, str], kind: str) -> DataFrame:
+    run = scratch_path(spark, kind)
+    stream, friendships = _table_stream(spark, tables_dir, "checkins"), read_friendships(spark, tables_dir)
+    start(spark, stream, friendships, f"{run}/result", f"{run}/state", f"{run}/checkpoint")
+    schema = ", ".join(f"{name} {kind}" for name, kind in keys.items()) + ", " + LARGEST_SCHEMA
+    return read_result(spark, f"{run}/result", list(keys), "largest_community_size", schema)
 
 
 def streaming_largest_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Largest community per location, maintained from the check-in stream (final state)."""
-    run = scratch_path(spark, "stream-communities")
-    start_largest_communities(
-        spark,
-        _table_stream(spark, tables_dir, "checkins"),
-        read_friendships(spark, tables_dir),
-        f"{run}/result",
-        f"{run}/state",
-        f"{run}/checkpoint",
-    )
-    return read_result(
-        spark, f"{run}/result", ["location_id"], "largest_community_size",
-        "location_id BIGINT, largest_community_size BIGINT",
-    )
+    return _stream_communities(spark, tables_dir, start_largest_communities, {"location_id": "BIGINT"}, "stream-communities")
+
+
+def hourly_community_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest community per location among the visitors of each UTC day, maintained from the check-in stream (final state)."""
+    return _stream_communities(spark, tables_dir, start_daily_communities, {"location_id": "BIGINT", "day": "DATE"}, "stream-days")
 
 
 # Raw line ingestion ------------------------------------------------------------------
@@ -307,20 +296,6 @@ def _numbered(batch: DataFrame) -> DataFrame:
     return raw.join(blocks, ["file_path", "block_start"]).select("file_name", line_no.alias("line_no"), "line")
 
 
-def _write_once(rows: DataFrame, output: str, batch_id: int) -> None:
-    """Write a batch into a folder of its own, which appears when it is complete and is never written again."""
-    spark = rows.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    target = path(f"{output.rstrip('/')}/batch={batch_id}")
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(target):
-        return
-    attempt = f"{output.rstrip('/')}/_attempt-{uuid.uuid4().hex}"  # readers pass over such names
-    rows.write.parquet(attempt)
-    if not files.rename(path(attempt), target):
-        raise RuntimeError(f"cannot rename {attempt} to {target}")
-
-
 def start_line_ingest(
     lines: DataFrame, typed: str, quarantine: str, checkpoint: str, once: bool = True
 ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -343,7 +318,7 @@ def start_line_ingest(
     def writer(select: Callable[[DataFrame], DataFrame], output: str):
         if "line_no" in lines.columns:
             return select(lines).writeStream.format("parquet").option("path", output)
-        return lines.writeStream.foreachBatch(lambda batch, n: _write_once(select(_numbered(batch)), output, n))
+        return lines.writeStream.foreachBatch(lambda batch, n: write_once(select(_numbered(batch)), f"{output.rstrip('/')}/batch={n}"))
 
     good_writer, bad_writer = writer(good, typed), writer(bad, quarantine)
     return _run(good_writer, f"{checkpoint}/typed", once), _run(bad_writer, f"{checkpoint}/quarantine", once)
@@ -379,3 +354,22 @@ SELECT location_id,
        count(*) AS freq
 FROM checkins GROUP BY 1, 2
 """
+
+# The final state of the daily communities; spreads ids as the query for all days does.
+DAILY_COMMUNITIES_SQL = """
+WITH RECURSIVE
+visits AS (SELECT DISTINCT location_id, user_id, CAST(CAST(checkin_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM checkins),
+links AS (SELECT user_id, friend_id FROM friendships UNION SELECT friend_id, user_id FROM friendships),
+met AS MATERIALIZED (
+  SELECT a.location_id, a.day, f.user_id, f.friend_id FROM visits a JOIN links f USING (user_id)
+  JOIN visits b ON b.location_id = a.location_id AND b.day = a.day AND b.user_id = f.friend_id),
+spread(location_id, day, user_id, root) AS (
+  SELECT location_id, day, user_id, user_id FROM visits
+  UNION
+  SELECT e.location_id, e.day, e.friend_id, r.root FROM spread r
+  JOIN met e ON e.location_id = r.location_id AND e.day = r.day AND e.user_id = r.user_id WHERE r.root < e.friend_id),
+members AS (SELECT location_id, day, user_id, min(root) AS root FROM spread GROUP BY ALL),
+sizes AS (SELECT location_id, day, root, count(*) AS n FROM members GROUP BY ALL)
+SELECT location_id, day, max(n) AS largest_community_size FROM sizes GROUP BY ALL
+"""

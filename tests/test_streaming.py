@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from checkin_analytics.operators import communities, rankings, social
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources.tables import read_checkin_lines, read_checkins, read_friendships
 from checkin_analytics.streaming import jobs
-from frames import checkins_df
+from checkin_analytics.streaming.communities import community_batches, community_state
+from frames import checkins_df, friends_df
 
 
 def _split(spark, df, folder, parts):
@@ -161,3 +163,59 @@ def test_late_rows_of_a_later_batch_are_counted(spark, scratch_dir):
         jobs.start_keyed_counts(jobs.hourly_window_counts(jobs.checkin_stream(spark, inbox)), out, ckpt)
     schema = "location_id BIGINT, window_start TIMESTAMP, freq BIGINT"
     assert jobs.read_result(spark, out, ["location_id", "window_start"], "freq", schema).count() == 3
+
+
+def test_daily_communities_take_late_rows_after_a_restart(spark, scratch_dir):
+    """Friends 1-2-3-4 in a row: a late visitor joins two communities of a day that has long passed."""
+    inbox = _stream_folder(scratch_dir, "inbox")
+    folders = [os.path.join(scratch_dir, n) for n in ("out", "state", "ckpt")]
+    friends = friends_df(spark, [(5, 2), (3, 2), (3, 4), (3, 3), (1, 5)])
+    batches = [
+        [(5, "2010-02-01T10:00:00Z", 7), (4, "2010-02-01T23:30:00-01:00", 7), (3, "2010-02-01T00:30:00Z", 7)],
+        [(2, "2010-03-04T00:00:00Z", 7), (4, "2010-02-01T09:00:00Z", 7), (4, "2010-02-01T09:00:00Z", 7)],
+        [(2, "2010-02-01T12:00:00Z", 7), (9, "2010-02-01T12:00:00Z", 8)],
+        [(1, "2010-02-02T00:30:00+01:00", 7)],
+    ]
+    for i, rows in enumerate(batches):
+        piece = os.path.join(scratch_dir, f"piece-{i}")
+        checkins_df(spark, rows).coalesce(1).write.parquet(piece)
+        _publish([piece], inbox)
+        jobs.start_daily_communities(spark, jobs.checkin_stream(spark, inbox), friends, *folders)
+    schema = "location_id BIGINT, day DATE, largest_community_size BIGINT"
+    final = jobs.read_result(spark, folders[0], ["location_id", "day"], "largest_community_size", schema)
+    assert [(a, str(b), c) for a, b, c in _rows(final)] == [(7, "2010-02-01", 5), (7, "2010-02-02", 1), (7, "2010-03-04", 1), (8, "2010-02-01", 1)]
+
+
+def test_communities_grow_by_random_batches(spark, scratch_dir):
+    """Many small batches: merged communities merge again, and the state is compacted on the way."""
+    rng = random.Random(8)
+    friends = friends_df(spark, [(rng.randrange(60), rng.randrange(60)) for _ in range(60)])
+    visits = [(user, "2010-01-01T00:00:00Z", place) for user in range(60) for place in (1, 2) if rng.random() < 0.9]
+    rng.shuffle(visits)
+    state = community_state(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT"})
+    both = social.undirected_friendships(friends)
+    result = jobs.result_table(spark, os.path.join(scratch_dir, "out"), ["location_id"], "largest_community_size", "location_id BIGINT, largest_community_size BIGINT")
+    write = community_batches(state, ["location_id"], lambda b: b.select("location_id", F.col("user_id").alias("node")), both, result.add)
+    for i in range(12):
+        batch = checkins_df(spark, visits[i * 9 : (i + 1) * 9 if i < 11 else None])
+        write(batch, i)
+        if i % 5 == 0:
+            write(batch, i)  # tried again after a failure
+    assert _rows(result.current()) == _rows(communities.largest_communities(checkins_df(spark, visits), friends))
+
+
+def test_stored_results_stay_bounded(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    schema = "location_id BIGINT, freq BIGINT"
+    table = jobs.result_table(spark, out, ["location_id"], "freq", schema)
+    for i in range(100):
+        if i == 55:
+            reader = table.current()
+        table.add(spark.createDataFrame([(i % 3, i), (7, i)], schema), i)
+        if i == 60:  # a reader of an earlier version can still finish
+            assert _rows(reader) == [(0, 54), (1, 52), (2, 53), (7, 54)]
+    assert _rows(table.current()) == [(0, 99), (1, 97), (2, 98), (7, 99)]
+    folders = [f for f in os.listdir(out) if not f.startswith(".")]
+    assert len(folders) <= 22
+    assert spark.read.option("recursiveFileLookup", "true").parquet(out).count() <= 2 * 20 + 2 * 4
+    assert not [f for f in folders if f.startswith("_")]
