@@ -14,7 +14,9 @@ most of each group, so among the others only those between groups are left.
 Where more documents share a prefix than are taken as neighbours, links can be
 missing. If such a crowd still holds several groups, an exact search finds all
 links between them: similar sets share one of their rarest shingles, and the
-smaller of two sets needs only its rarest ninth for that.
+smaller of two sets needs only its rarest ninth for that. Documents that are
+similar to one hub stand together in it, as a ball: most balls are too far apart for
+links, so the members of a large group never meet every other document.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ KEY_HASHES = 8  # hashes that decide an order, before the document id
 NEIGHBOURS = 8  # candidates taken after each document in an order
 LOOK = 32  # places searched for them, as documents of other sizes are passed over
 FIRST_ORDERS = 4
+TURNS = 3  # hubs for the members of a component in a crowd
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -211,12 +214,34 @@ def open_crowds(found: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(several, "run", "left_semi").select("node", "component").distinct()
 
 
-def rare_shingle_pairs(crowd: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of classes in different components, among them all that are similar enough.
+def balls(crowd: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """node, component, ball and away: each node of a crowd in the ball of a similar hub, and its distance from the hub.
 
-    Each set is put in one order, rarest shingles first. ``reach`` counts the
-    shingles from one to the end of its set, so it bounds what two sets share
-    from their first common shingle on.
+    Hubs are the nodes with most links. What ``TURNS`` hubs of a component leave is
+    a ball by itself. ``away`` is one less the similarity, which keeps the triangle inequality.
+    """
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    left = cut_lineage(crowd.join(ends, "node", "left").select("node", "component", F.coalesce("links", F.lit(0)).alias("links")))
+    alone = lambda rows: rows.select("node", "component", F.col("node").alias("ball"), F.lit(0.0).alias("away"))
+    found = None
+    for _ in range(TURNS):
+        hub = F.max(F.struct("links", (-F.col("node")).alias("node")))
+        hubs = cut_lineage(left.groupBy("component").agg(hub.alias("hub"), F.count("*").alias("n")).where("n > 1").select("component", (-F.col("hub.node")).alias("hub")))
+        near = _overlaps(left.join(hubs, "component").where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), sets)
+        near = near.where(_SIMILAR).select(F.col("a").alias("node"), F.col("b").alias("ball"), F.expr(_AWAY).alias("away"))
+        inside = left.join(near, "node").select("node", "component", "ball", "away")
+        inside = cut_lineage(inside.unionByName(alone(hubs.select(F.col("hub").alias("node"), "component"))))
+        found = inside if found is None else found.unionByName(inside)
+        left = cut_lineage(left.join(inside, "node", "left_anti"))
+    return cut_lineage(found.unionByName(alone(left)))
+
+
+def rare_shingles(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rarest shingles of every set, as many as the smaller and as the larger of two similar sets needs.
+
+    Each set is put in one order, rarest shingles first. Similar sets share one of
+    these. ``reach`` counts the shingles from one to the end of its set, so it
+    bounds what two sets share from their first common shingle on.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,13 +250,14 @@ def rare_shingle_pairs(crowd: DataFrame, sets: DataFrame) -> DataFrame:
                 part = batch.slice(at, 500)
                 values = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
                 n = np.array([len(v) for v in values])
-                same = [np.repeat(x, n) for x in (part.column("node").to_numpy(), part.column("component").to_numpy(), n)]
-                columns = [pa.array(x) for x in (*same, np.concatenate(values))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "component", "n", "shingle"])
+                row = pa.array(np.repeat(np.arange(len(n)), n))
+                same = [part.column(c).take(row) for c in ("node", "component", "ball", "away")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(np.repeat(n, n)), pa.array(np.concatenate(values))], ["node", "component", "ball", "away", "n", "shingle"])
 
-    each = cut_lineage(sets.join(crowd, "node").mapInArrow(run, "node long, component long, n long, shingle long"))
+    schema = "node long, component long, ball long, away double, n long, shingle long"
+    each = cut_lineage(sets.join(members, "node").mapInArrow(run, schema))
     # A shingle found in one component only is never shared by two.
-    common = (
+    common = cut_lineage(
         each.groupBy("shingle")
         .agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high")
@@ -244,49 +270,91 @@ def rare_shingle_pairs(crowd: DataFrame, sets: DataFrame) -> DataFrame:
         .where(F.col("reach") * 100 >= F.col("n") * SIMILARITY_PERCENT)
         .drop("sets")
     )
-    both = 100 + SIMILARITY_PERCENT
-    smaller = larger.where(F.col("reach") * both >= F.col("n") * (2 * SIMILARITY_PERCENT))
+    return larger.where(F.col("reach") * (100 + SIMILARITY_PERCENT) >= F.col("n") * (2 * SIMILARITY_PERCENT)), larger
 
-    def named(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "shingle"))
 
-    def bounds(rows: DataFrame, side: str) -> DataFrame:
-        ranges = F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach")
-        return named(rows.groupBy("shingle", "component").agg(*ranges), side)
+def crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between components, so many that no two that are linked stay apart.
 
-    # Components meet first, so that no pair within one is ever formed.
-    shared = f"{SIMILARITY_PERCENT} * (low_a + low_b)"
-    meeting = bounds(smaller, "a").join(bounds(larger, "b"), "shingle").where(
-        f"component_a != component_b AND low_a <= high_b AND {SIMILARITY_PERCENT} * low_b <= 100 * high_a "
-        f"AND {both} * reach_a >= {shared} AND {both} * reach_b >= {shared}"
+    Balls meet first, by their rare shingles, and hubs that are similar link their
+    components. The distance of other hubs rules out most pairs of balls, and all
+    members but those on the sides that face each other; only these are compared.
+    """
+    smaller, larger = rare_shingles(members, sets)
+    met = cut_lineage(_meeting_balls(smaller, larger))
+    hubs = cut_lineage(met.join(_overlaps(met, sets), ["a", "b"]))
+    linked = hubs.where(_SIMILAR)
+    merged = cut_lineage(connected_components(linked, src="component_a", dst="component_b"))
+    of = lambda side: merged.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"in_{side}"))
+    within = f"apart <= away_a + away_b + {1 - SIMILARITY_PERCENT / 100} + 1e-9"
+    facing = (
+        hubs.withColumn("apart", F.expr(_AWAY))
+        .where(within)
+        .join(of("a"), "component_a", "left")
+        .join(of("b"), "component_b", "left")
+        .where("coalesce(in_a, component_a) != coalesce(in_b, component_b)")
+        .select(F.col("a").alias("ball_a"), F.col("b").alias("ball_b"), "apart")
     )
-    shared = f"{SIMILARITY_PERCENT} * (n_a + n_b)"
-    return (
-        meeting.select("shingle", "component_a", "component_b")
-        .join(named(smaller, "a"), ["shingle", "component_a"])
-        .join(named(larger, "b"), ["shingle", "component_b"])
-        .where(f"n_a <= n_b AND {SIMILARITY_PERCENT} * n_b <= 100 * n_a AND {both} * reach_a >= {shared} AND {both} * reach_b >= {shared}")
+    pairs = (
+        _named(smaller, "a")
+        .join(cut_lineage(facing), "ball_a")
+        .join(_named(larger, "b"), ["shingle", "ball_b"])
+        .where(f"{within} AND n_a <= n_b AND {_LARGE_ENOUGH.format('n_b', 'n_a')} AND {_SHARED_ENOUGH.format('n_a', 'n_b')}")
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
     )
+    return linked.select("a", "b").unionByName(confirmed(cut_lineage(pairs), sets))
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+# What sizes and reaches of two sets, or the extremes of two balls, must fulfil.
+_LARGE_ENOUGH = f"{SIMILARITY_PERCENT} * {{}} <= 100 * {{}}"
+_SHARED_ENOUGH = " AND ".join(f"{100 + SIMILARITY_PERCENT} * reach_{side} >= {SIMILARITY_PERCENT} * ({{0}} + {{1}})" for side in "ab")
+
+
+def _named(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "shingle"))
+
+
+def _meeting_balls(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Balls a and b of different components with a rare shingle in common, and how far their members are from the hubs."""
+
+    def bounds(rows: DataFrame, side: str) -> DataFrame:
+        ranges = F.min("n").alias("low"), F.max("n").alias("high"), F.max("reach").alias("reach"), F.max("away").alias("away")
+        return cut_lineage(_named(rows.groupBy("shingle", "component", "ball").agg(*ranges), side))
+
+    meeting = bounds(smaller, "a").join(bounds(larger, "b"), "shingle").where(
+        f"component_a != component_b AND low_a <= high_b AND {_LARGE_ENOUGH.format('low_b', 'high_a')} AND {_SHARED_ENOUGH.format('low_a', 'low_b')}"
+    )
+    found = meeting.groupBy(F.col("ball_a").alias("a"), F.col("ball_b").alias("b"), "component_a", "component_b")
+    return found.agg(F.max("away_a").alias("away_a"), F.max("away_b").alias("away_b"))
+
+
+# Conditions on the columns of _overlaps.
+_SIMILAR = f"100 * shared >= {SIMILARITY_PERCENT} * together"
+_AWAY = "1 - shared / together"
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """a, b, and the numbers of shingles that the two full sets share and have together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = np.zeros(batch.num_rows, bool)
+            shared, together = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"))):
                 left, right = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = np.concatenate([left, right])
                 both.sort(kind="stable")  # merges the two ascending runs
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                similar[i] = 100 * shared >= SIMILARITY_PERCENT * (len(both) - shared)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(similar))
+                shared[i] = np.count_nonzero(both[1:] == both[:-1])
+                together[i] = len(both) - shared[i]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared), pa.array(together)], ["a", "b", "shared", "together"])
 
     of = lambda side: sets.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"))
-    return pairs.select("a", "b").join(of("b"), "b").join(of("a"), "a").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b").join(of("b"), "b").join(of("a"), "a").mapInArrow(run, "a long, b long, shared long, together long")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    return _overlaps(pairs, sets).where(_SIMILAR).select("a", "b")
 
 
 def _shingles(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -337,7 +405,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
         groups = cut_lineage(connected_components(links, src="a", dst="b"))
     crowd = cut_lineage(open_crowds(found, groups))
     if not crowd.isEmpty():
-        missing = cut_lineage(confirmed(rare_shingle_pairs(crowd, sets), sets))
+        missing = cut_lineage(crowd_links(balls(crowd, links, sets), sets))
         if not missing.isEmpty():
             groups = connected_components(links.unionByName(missing), src="a", dst="b")
     named = classes.select("digest", "node").join(groups, "node", "left")

@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from checkin_analytics.llm import (
@@ -164,6 +165,34 @@ def test_documents_linked_only_by_a_crowded_template_form_one_group(spark):
     assert len(rows) == 2001 and {r.component_id for r in rows} == {0}
 
 
+def test_a_large_group_does_not_meet_every_other_document(spark):
+    """600 copies of a text, and 300 documents that each share half of it: hubs rule out nearly all pairs."""
+    base = [f"b{i}" for i in range(200)]
+    rows = [(i, i % 2, base[: 190 - i % 7] + [f"c{i}x{j}" for j in range(6)]) for i in range(600)]
+    rows += [(1000 + i, 1000 + i, base[:100] + [f"d{i}x{j}" for j in range(100)]) for i in range(300)]
+    texts = pa.array([" ".join(words) for _, _, words in rows])
+    sets = [s.tobytes() for s in near_duplicates.shingle_sets(texts, 1)]
+    table = spark.createDataFrame([(r[0], bytearray(s)) for r, s in zip(rows, sets)], "node long, shingles binary").cache()
+    crowd = spark.createDataFrame([(r[0], r[1]) for r in rows], "node long, component long")
+    links = spark.createDataFrame([(i % 2, i) for i in range(2, 600)], "a long, b long")
+    members = near_duplicates.balls(crowd, links, table)
+    assert members.where("ball != node").count() == 598 and members.count() == 900
+    compared = []
+    confirmed = near_duplicates.confirmed
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets)
+
+    near_duplicates.confirmed = counted
+    try:
+        found = near_duplicates.crowd_links(members, table).collect()
+    finally:
+        near_duplicates.confirmed = confirmed
+    assert {tuple(sorted(r)) for r in found} == {(0, 1)}
+    assert compared == [0]
+
+
 def _held_out(spark, data_dir, fit, score, target, threshold):
     from pyspark.sql import functions as F
 
