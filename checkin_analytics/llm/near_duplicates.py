@@ -43,6 +43,7 @@ KEY_HASHES = 8  # hashes that decide an order, before the document id
 NEIGHBOURS = 8  # candidates taken after each document in an order
 LOOK = 32  # places searched for them, as documents of other sizes are passed over
 FIRST_ORDERS = 4
+BLOCK_BYTES = 1 << 19  # shingles of a ball's members compared at once
 TURNS = 3  # hubs for the members of a component in a crowd
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -220,7 +221,8 @@ def balls(crowd: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
     Hubs are the nodes with most links. What ``TURNS`` hubs of a component leave is
     a ball by itself. ``away`` is one less the similarity, which keeps the triangle inequality.
     """
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    each = [links.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("links")) for side in ("a", "b")]
+    ends = each[0].unionByName(each[1]).groupBy("node").agg(F.sum("links").alias("links"))
     left = cut_lineage(crowd.join(ends, "node", "left").select("node", "component", F.coalesce("links", F.lit(0)).alias("links")))
     alone = lambda rows: rows.select("node", "component", F.col("node").alias("ball"), F.lit(0.0).alias("away"))
     found = None
@@ -277,33 +279,73 @@ def crowd_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (a, b) between components, so many that no two that are linked stay apart.
 
     Balls meet first, by their rare shingles, and hubs that are similar link their
-    components. The distance of other hubs rules out most pairs of balls, and all
-    members but those on the sides that face each other; only these are compared.
+    components. The distance of other hubs rules out most pairs of balls. What is
+    left is compared in blocks, and only the members on the sides that face each other.
     """
-    smaller, larger = rare_shingles(members, sets)
-    met = cut_lineage(_meeting_balls(smaller, larger))
+    met = cut_lineage(_meeting_balls(*rare_shingles(members, sets)))
     hubs = cut_lineage(met.join(_overlaps(met, sets), ["a", "b"]))
     linked = hubs.where(_SIMILAR)
     merged = cut_lineage(connected_components(linked, src="component_a", dst="component_b"))
     of = lambda side: merged.select(F.col("node").alias(f"component_{side}"), F.col("component").alias(f"in_{side}"))
-    within = f"apart <= away_a + away_b + {1 - SIMILARITY_PERCENT / 100} + 1e-9"
     facing = (
         hubs.withColumn("apart", F.expr(_AWAY))
-        .where(within)
+        .where(f"apart <= away_a + away_b + {_FURTHEST}")
         .join(of("a"), "component_a", "left")
         .join(of("b"), "component_b", "left")
         .where("coalesce(in_a, component_a) != coalesce(in_b, component_b)")
-        .select(F.col("a").alias("ball_a"), F.col("b").alias("ball_b"), "apart")
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.min("apart").alias("apart"))
     )
-    pairs = (
-        _named(smaller, "a")
-        .join(cut_lineage(facing), "ball_a")
-        .join(_named(larger, "b"), ["shingle", "ball_b"])
-        .where(f"{within} AND n_a <= n_b AND {_LARGE_ENOUGH.format('n_b', 'n_a')} AND {_SHARED_ENOUGH.format('n_a', 'n_b')}")
-        .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
-        .distinct()
-    )
-    return linked.select("a", "b").unionByName(confirmed(cut_lineage(pairs), sets))
+    return linked.select("a", "b").unionByName(_links_of_balls(cut_lineage(facing), members, sets))
+
+
+def _links_of_balls(facing: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """One link for each two blocks of facing balls that have any; more would join nothing new, as a ball is linked in itself."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i, apart in enumerate(batch.column("apart").to_pylist()):
+                left, right = (batch.column(side)[i].values for side in ("rows_a", "rows_b"))
+                link = _first_link(left, right, apart)
+                found += [link] if link else []
+            yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+    balls_met = facing.select(F.col("a").alias("ball")).unionByName(facing.select(F.col("b").alias("ball"))).distinct()
+    own = cut_lineage(members.join(balls_met, "ball", "left_semi").select("ball", "node", "away").join(sets, "node"))
+    blocks = cut_lineage(own.groupBy("ball").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).cast("int").alias("blocks")))
+    dealt = own.join(blocks, "ball").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    packed = cut_lineage(dealt.groupBy("ball", "block").agg(F.collect_list(F.struct("node", "away", "shingles")).alias("rows")))
+    side = lambda s: packed.select(F.col("ball").alias(s), F.col("rows").alias(f"rows_{s}"))
+    return facing.join(side("a"), "a").join(side("b"), "b").select("apart", "rows_a", "rows_b").mapInArrow(run, "a long, b long")
+
+
+def _first_link(left: pa.StructArray, right: pa.StructArray, apart: float) -> tuple[int, int] | None:
+    """A similar pair of two blocks of (node, away, shingles), if there is one; ``apart`` is their hubs' distance."""
+    away = [block.field(1).to_numpy() for block in (left, right)]
+    # By the triangle inequality, others are too far from the other ball.
+    sides = [block.take(pa.array(np.flatnonzero(own + other.max() + _FURTHEST >= apart))) for block, own, other in ((left, *away), (right, *away[::-1]))]
+    if not len(sides[0]) or not len(sides[1]):
+        return None
+    values = [[np.frombuffer(v.as_buffer(), np.uint64) for v in side.field(2)] for side in sides]
+    sizes = [np.array([len(v) for v in side]) for side in values]
+    common = np.intersect1d(*(np.unique(np.concatenate(side)) for side in values))
+    shared = np.zeros((len(sides[0]), len(sides[1])), np.float32)
+    for at in range(0, len(common), 4096):
+        part = common[at : at + 4096]
+        shared += np.matmul(*(_holds(side, part).T if i else _holds(side, part) for i, side in enumerate(values)))
+    together = sizes[0][:, None] + sizes[1] - shared.astype(np.int64)
+    x, y = np.nonzero(100 * shared.astype(np.int64) >= SIMILARITY_PERCENT * together)
+    return (sides[0].field(0)[int(x[0])].as_py(), sides[1].field(0)[int(y[0])].as_py()) if len(x) else None
+
+
+def _holds(sets: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
+    """Which of some ascending shingles each set holds, as a matrix of 0 and 1."""
+    found = np.zeros((len(sets), len(shingles)), np.float32)
+    for row, values in zip(found, sets):
+        at = np.minimum(np.searchsorted(shingles, values), len(shingles) - 1)
+        row[at[shingles[at] == values]] = 1
+    return found
 
 
 # What sizes and reaches of two sets, or the extremes of two balls, must fulfil.
@@ -329,6 +371,7 @@ def _meeting_balls(smaller: DataFrame, larger: DataFrame) -> DataFrame:
     return found.agg(F.max("away_a").alias("away_a"), F.max("away_b").alias("away_b"))
 
 
+_FURTHEST = 1 - SIMILARITY_PERCENT / 100 + 1e-9  # distance of two similar sets at most
 # Conditions on the columns of _overlaps.
 _SIMILAR = f"100 * shared >= {SIMILARITY_PERCENT} * together"
 _AWAY = "1 - shared / together"

@@ -165,7 +165,7 @@ def test_documents_linked_only_by_a_crowded_template_form_one_group(spark):
     assert len(rows) == 2001 and {r.component_id for r in rows} == {0}
 
 
-def test_a_large_group_does_not_meet_every_other_document(spark):
+def test_a_large_group_does_not_meet_every_other_document(spark, monkeypatch):
     """600 copies of a text, and 300 documents that each share half of it: hubs rule out nearly all pairs."""
     base = [f"b{i}" for i in range(200)]
     rows = [(i, i % 2, base[: 190 - i % 7] + [f"c{i}x{j}" for j in range(6)]) for i in range(600)]
@@ -177,20 +177,35 @@ def test_a_large_group_does_not_meet_every_other_document(spark):
     links = spark.createDataFrame([(i % 2, i) for i in range(2, 600)], "a long, b long")
     members = near_duplicates.balls(crowd, links, table)
     assert members.where("ball != node").count() == 598 and members.count() == 900
-    compared = []
-    confirmed = near_duplicates.confirmed
-
-    def counted(pairs, sets):
-        compared.append(pairs.count())
-        return confirmed(pairs, sets)
-
-    near_duplicates.confirmed = counted
-    try:
-        found = near_duplicates.crowd_links(members, table).collect()
-    finally:
-        near_duplicates.confirmed = confirmed
+    faced = []
+    compare = near_duplicates._links_of_balls
+
+    def counted(facing, members, sets):
+        faced.append(facing.count())
+        return compare(facing, members, sets)
+
+    monkeypatch.setattr(near_duplicates, "_links_of_balls", counted)
+    found = near_duplicates.crowd_links(members, table).collect()
     assert {tuple(sorted(r)) for r in found} == {(0, 1)}
-    assert compared == [0]
+    assert faced == [0]
+
+
+def test_a_link_beside_the_hubs_is_found(spark):
+    """Two groups whose hubs are not similar, with one member in each that are; and a text near a group but similar to none of it."""
+    def sets_of(rows):
+        texts = pa.array([" ".join(words) for _, _, words in rows])
+        found = [s.tobytes() for s in near_duplicates.shingle_sets(texts, 1)]
+        return spark.createDataFrame([(r[0], bytearray(s)) for r, s in zip(rows, found)], "node long, shingles binary")
+
+    w = [f"w{i}" for i in range(140)]
+    rows = [(0, 0, w[:100]), (1, 0, w[10:110]), (2, 0, w[1:101]), (10, 10, w[30:130]), (11, 10, w[20:120]), (12, 10, w[31:131]), (20, 20, w[:90] + [f"x{i}" for i in range(22)])]
+    crowd = spark.createDataFrame([(r[0], r[1]) for r in rows], "node long, component long")
+    links = spark.createDataFrame([(0, 1), (0, 2), (10, 11), (10, 12)], "a long, b long")
+    table = sets_of(rows)
+    members = near_duplicates.balls(crowd, links, table)
+    assert {r.node: r.ball for r in members.collect()} == {0: 0, 1: 0, 2: 0, 10: 10, 11: 10, 12: 10, 20: 20}
+    found = {tuple(sorted(r)) for r in near_duplicates.crowd_links(members, table).collect()}
+    assert found == {(1, 11)}
 
 
 def _held_out(spark, data_dir, fit, score, target, threshold):
