@@ -8,6 +8,7 @@ jobs that actually read it.
 
 from checkin_analytics.functions.fields import (
     field,
+    has_key,
     hour_label,
     hour_of_text,
     parse_double,
@@ -21,6 +22,7 @@ from checkin_analytics.functions.fields import (
 
 __all__ = [
     "field",
+    "has_key",
     "hour_label",
     "hour_of_text",
     "parse_double",

@@ -62,6 +62,11 @@ def parse_double(text: Column | str) -> Column:
     return number.try_cast("double")
 
 
+def has_key(name: str) -> Column:
+    """A condition that holds for every row and fails the query on a null key: such a row can't be counted anywhere."""
+    return F.col(name).isNotNull() | F.raise_error(F.lit(f"{name} is null")).cast("boolean")
+
+
 def hour_of_text(time_text: Column | str) -> Column:
     """Hour written at characters 12-13 (1-based) of a time text, or null.
 

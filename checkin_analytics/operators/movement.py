@@ -81,6 +81,26 @@ def friend_led_visits(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
     )
 
 
+def monthly_retention(checkins: DataFrame) -> DataFrame:
+    """(joined_month, months_later, active_users): how many of those who first came in a month were active in each month after.
+
+    Months are UTC calendar months; every one up to the latest in the log is
+    listed. A user's months are gathered once, so each user is one row of the shuffle at most per task.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(parse_instant("checkin_time")) / 86_400).cast("int"))
+    month = F.year(day) * 12 + F.month(day) - 1
+    users = checkins.select("user_id", month.alias("month")).groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    active = users.select(F.array_min("months").alias("joined"), F.explode("months").alias("month"))
+    counts = active.groupBy("joined", "month").agg(F.count("*").alias("active_users"))
+    latest = F.max("month").over(Window.partitionBy())  # over a row for each two months
+    listed = counts.select("joined", latest.alias("latest")).distinct().select("joined", F.explode(F.sequence("joined", "latest")).alias("month"))
+    return listed.join(counts, ["joined", "month"], "left").select(
+        F.make_date(F.floor(F.col("joined") / 12).cast("int"), F.col("joined") % 12 + 1, F.lit(1)).alias("joined_month"),
+        (F.col("month") - F.col("joined")).alias("months_later"),
+        F.coalesce("active_users", F.lit(0)).cast("long").alias("active_users"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 LOCATION_MOVES_SQL = """
 SELECT location_id AS from_location_id, next_id AS to_location_id, count(*) AS moves FROM (
@@ -100,3 +120,16 @@ SELECT location_id, count(*) AS visitors,
          WHERE und.user_id = f.user_id AND g.location_id = f.location_id AND g.at < f.at)) AS friend_led_visitors
 FROM firsts f GROUP BY 1
 """
+
+MONTHLY_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', CAST(checkin_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM checkins),
+joined AS (SELECT user_id, min(month) AS joined_month FROM active GROUP BY 1),
+listed AS (
+  SELECT joined_month, CAST(unnest(generate_series(joined_month, (SELECT max(month) FROM active), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM (SELECT DISTINCT joined_month FROM joined))
+SELECT l.joined_month, CAST(date_diff('month', l.joined_month, l.month) AS INTEGER) AS months_later, count(a.user_id) AS active_users
+FROM listed l LEFT JOIN (SELECT * FROM joined JOIN active USING (user_id)) a ON a.joined_month = l.joined_month AND a.month = l.month
+GROUP BY 1, 2
+"""

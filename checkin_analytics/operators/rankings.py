@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from checkin_analytics.functions import hour_label, require_hour
+from checkin_analytics.functions import has_key, hour_label, require_hour
 
 
 def frequency(df: DataFrame, key: str, name: str = "freq") -> DataFrame:
-    """Number of rows per value of ``key``; repeated rows each count."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    """Number of rows per value of ``key``; repeated rows each count, and a null key fails the query."""
+    return df.where(has_key(key)).groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
 def ranked(df: DataFrame, measure: str, key: str | Column) -> DataFrame:

@@ -20,14 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkin_analytics.runtime import cut_lineage
-
+from checkin_analytics.functions import has_key
 from checkin_analytics.operators.rankings import ranked
+from checkin_analytics.runtime import cut_lineage
 
 
 def distinct_visits(checkins: DataFrame) -> DataFrame:
-    """(location_id, user_id) once per pair, whatever the times or repeats."""
-    return checkins.select("location_id", "user_id").distinct()
+    """(location_id, user_id) once per pair, whatever the times or repeats; a null id fails the query."""
+    return checkins.where(has_key("location_id") & has_key("user_id")).select("location_id", "user_id").distinct()
 
 
 def location_visitors(checkins: DataFrame) -> DataFrame:

@@ -138,6 +138,10 @@ def location_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.location_moves(read_checkins(spark, tables_dir))
 
 
+def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.monthly_retention(read_checkins(spark, tables_dir))
+
+
 def friend_led_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.friend_led_visits(*_both(spark, tables_dir))
 

@@ -54,3 +54,15 @@ def read_friendship_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The shared event log, used to build stand-in check-ins and friendships."""
     return read_table(spark, tables_dir, "events")
+
+
+def save_bucketed(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+    """Save a frame as a table of the session's catalog, dealt and sorted by ``column``, and read it back.
+
+    Joins and aggregates on the column then start without a shuffle. Two tables
+    meet without one if they have the same number of buckets. Worth it for tables
+    that many queries read: check-ins by user for friends, by location for
+    visitors. An existing table is an error.
+    """
+    df.write.bucketBy(buckets, column).sortBy(column).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -7,7 +7,9 @@ import os
 import pytest
 
 from checkin_analytics.operators import communities, rankings
+from checkin_analytics.operators.social import distinct_visits
 from checkin_analytics.sources.text import read_checkin_text, read_friendship_text
+from frames import checkins_df
 
 GOOD = "1\t2010-10-19T23:55:27Z\t10.0\t20.0\t7"
 
@@ -106,3 +108,11 @@ def test_a_final_line_terminator_is_not_ignored(spark):
     assert tuple(row) == (None, 5)
     with pytest.raises(Exception, match="2010"):
         spark.createDataFrame([("2010-01-01T10:00:00Z\n",)], "t string").select(parse_instant("t")).collect()
+
+
+def test_a_null_key_fails_only_the_jobs_that_read_it(spark):
+    checkins = checkins_df(spark, [(1, "2010-01-01T00:00:00Z", 7), (2, "2010-01-01T00:00:00Z", None)])
+    assert rankings.top_users(checkins).count() == 2
+    for job in (rankings.top_locations, distinct_visits):
+        with pytest.raises(Exception, match="location_id is null"):
+            job(checkins).collect()

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
+from checkin_analytics.operators.social import visitor_friends
 from checkin_analytics.plans import catalog
+from checkin_analytics.sources.tables import read_checkins, read_friendships, save_bucketed
 
 
 def _plan(df) -> str:
@@ -31,3 +34,19 @@ def test_colocation_has_no_cartesian_product(spark, data_dir):
     plan = _plan(catalog.colocated_friends(spark, os.path.join(data_dir, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    checkins, friendships = read_checkins(spark, folder), read_friendships(spark, folder)
+    run = uuid.uuid4().hex
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_user = [save_bucketed(t, f"{name}_{run}", "user_id", 4) for name, t in (("checkins", checkins), ("friendships", friendships))]
+        joined = visitor_friends(*by_user)
+        assert "Exchange" not in _plan(joined)
+        assert "Exchange" in _plan(visitor_friends(checkins, friendships))
+        assert sorted(joined.collect()) == sorted(visitor_friends(checkins, friendships).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
