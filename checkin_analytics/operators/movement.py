@@ -14,6 +14,8 @@ from checkin_analytics.functions import parse_instant
 from checkin_analytics.operators.social import colocated_pairs, pair_directions
 from checkin_analytics.runtime import cut_lineage
 
+EARTH_KM = 6371  # radius of the sphere that distances are measured on
+
 
 def _moves_in_tasks(ordered: DataFrame) -> DataFrame:
     """Counted moves between neighbouring rows of each task, and one row with the ends of every task.
@@ -65,6 +67,59 @@ def location_moves(checkins: DataFrame) -> DataFrame:
     return inside.unionByName(across).groupBy("from_location_id", "to_location_id").agg(F.sum("moves").alias("moves"))
 
 
+def _hops(ordered: DataFrame) -> DataFrame:
+    """Each row of (user_id, at, latitude, longitude) beside the one before it, if that is the same user's.
+
+    A row with ``part`` holds a task's first row beside its last.
+    """
+    names = ["user_id", "at", "latitude", "longitude"]
+    schema = "user_id long, at long, latitude double, longitude double"
+    both = f"{schema}, {', '.join('from_' + column for column in schema.split(', '))}, part long"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = last = None
+
+        def beside(rows: pa.Table, before: pa.Table, part: int | None) -> Iterator[pa.RecordBatch]:
+            columns = {**{n: rows[n] for n in names}, **{f"from_{n}": before[n] for n in names}}
+            yield from pa.table({**columns, "part": pa.array([part] * len(rows), pa.int64())}).combine_chunks().to_batches()
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rows = pa.Table.from_batches([batch])
+            first = rows.slice(0, 1) if first is None else first
+            rows = rows if last is None else pa.concat_tables([last, rows])
+            last = rows.slice(len(rows) - 1)
+            users = rows["user_id"].to_numpy()
+            same = pa.array(users[1:] == users[:-1])
+            yield from beside(rows.slice(1).filter(same), rows.slice(0, len(rows) - 1).filter(same), None)
+        if first is not None:
+            yield from beside(first, last, TaskContext.get().partitionId())
+
+    return ordered.select(names).mapInArrow(run, both)
+
+
+def user_travel(checkins: DataFrame) -> DataFrame:
+    """(user_id, km, longest_km, too_fast): distances between each user's check-ins in the order of time.
+
+    ``too_fast`` counts moves over 1 km that would take more than 1,000 km/h.
+    Check-ins without coordinates, or with impossible or zero ones, are passed over;
+    users with fewer than two others have 0 throughout.
+    """
+    usable = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)"
+    order = ["user_id", "at", "location_id", "latitude", "longitude"]
+    timed = checkins.select("user_id", F.unix_micros(parse_instant("checkin_time")).alias("at"), "location_id", "latitude", "longitude").where(usable)
+    hops = cut_lineage(_hops(timed.repartitionByRange(*order).sortWithinPartitions(*order)))
+    before = Window.orderBy("part")  # one row a task
+    ends = hops.where("part IS NOT NULL").withColumns({c: F.lag(c).over(before) for c in hops.columns if c.startswith("from_")})
+    moves = hops.where("part IS NULL").unionByName(ends.where("from_user_id = user_id"))
+    half = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
+    across = half("latitude", "from_latitude") + F.cos(F.radians("latitude")) * F.cos(F.radians("from_latitude")) * half("longitude", "from_longitude")
+    moves = moves.select("user_id", (F.asin(F.sqrt(F.least(across, F.lit(1.0)))) * 2 * EARTH_KM).alias("km"), ((F.col("at") - F.col("from_at")) / 3.6e9).alias("hours"))
+    travelled = moves.groupBy("user_id").agg(F.sum("km").alias("km"), F.max("km").alias("longest_km"), F.count_if(F.expr("km > 1 AND km > 1000 * hours")).alias("too_fast"))
+    return checkins.select("user_id").distinct().join(travelled, "user_id", "left").na.fill(0)
+
+
 def friend_led_visits(checkins: DataFrame, friendships: DataFrame) -> DataFrame:
     """(location_id, visitors, friend_led_visitors): how many visitors first came after a friend had been there."""
     timed = checkins.select("location_id", "user_id", parse_instant("checkin_time").alias("at"))
@@ -133,3 +188,19 @@ SELECT l.joined_month, CAST(date_diff('month', l.joined_month, l.month) AS INTEG
 FROM listed l LEFT JOIN (SELECT * FROM joined JOIN active USING (user_id)) a ON a.joined_month = l.joined_month AND a.month = l.month
 GROUP BY 1, 2
 """
+
+USER_TRAVEL_SQL = """
+WITH timed AS (
+  SELECT *, CAST(checkin_time AS TIMESTAMPTZ) AS seen FROM checkins
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT (latitude = 0 AND longitude = 0)),
+steps AS (
+  SELECT user_id, seen, latitude AS y, longitude AS x, lag(seen) OVER w AS seen0, lag(latitude) OVER w AS y0, lag(longitude) OVER w AS x0
+  FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY seen, location_id, latitude, longitude)),
+moves AS (
+  SELECT user_id, epoch_us(seen) - epoch_us(seen0) AS us,
+         2 * 6371 * asin(sqrt(least(1, sin(radians(y - y0) / 2) ** 2 + cos(radians(y)) * cos(radians(y0)) * sin(radians(x - x0) / 2) ** 2))) AS km
+  FROM steps WHERE seen0 IS NOT NULL)
+SELECT user_id, coalesce(sum(km), 0) AS km, coalesce(max(km), 0) AS longest_km,
+       count(*) FILTER (WHERE km > 1 AND km > 1000 * us / 3.6e9) AS too_fast
+FROM (SELECT DISTINCT user_id FROM checkins) LEFT JOIN moves USING (user_id) GROUP BY 1
+"""

@@ -142,6 +142,10 @@ def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.monthly_retention(read_checkins(spark, tables_dir))
 
 
+def user_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.user_travel(read_checkins(spark, tables_dir))
+
+
 def friend_led_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.friend_led_visits(*_both(spark, tables_dir))
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
-from checkin_analytics.operators.movement import friend_led_visits, location_moves
+from checkin_analytics.operators.movement import USER_TRAVEL_SQL, friend_led_visits, location_moves
 from checkin_analytics.operators.sparse_products import dealt, top_products
 from checkin_analytics.operators.suggestions import friend_suggestions, location_suggestions
+from checkin_analytics.plans import catalog
 from frames import checkins_df, friends_df
 
 T = "2010-01-01T0{}:00:00Z"
@@ -93,6 +97,25 @@ def test_moves_of_a_user_who_fills_many_tasks(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("merge", ["false", "true"])  # with many tasks, then with few
+def test_travel_matches_reference_sql(spark, data_dir, tables, merge):
+    folder = os.path.join(data_dir, tables)
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merge)
+    try:
+        got = sorted(tuple(r) for r in catalog.user_travel(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW checkins AS SELECT * FROM read_parquet('{folder}/checkins.parquet')")
+    want = sorted(con.execute(USER_TRAVEL_SQL).fetchall())
+    assert [(r[0], r[3]) for r in got] == [(r[0], r[3]) for r in want]
+    for column in (1, 2):
+        assert [r[column] for r in got] == pytest.approx([r[column] for r in want], rel=1e-9, abs=1e-6)
+    assert sum(r[3] for r in got) > 0
+
+
 def test_only_an_earlier_friend_leads(spark):
     visits = [
         (1, "2010-01-01T10:00:00Z", 1), (2, "2010-01-01T12:00:00+03:00", 1),  # 2 came an hour before 1
