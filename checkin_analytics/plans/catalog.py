@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checkin_analytics.operators import approx, bridges, communities, movement, quality, rankings, reach, social, suggestions
+from checkin_analytics.operators import approx, bridges, communities, meetings, movement, places, quality, rankings, reach, social, suggestions
+from checkin_analytics.plans import jobs
+from checkin_analytics.runtime import scratch_path
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources import reports
 from checkin_analytics.sources.events import (
@@ -150,6 +152,14 @@ def friend_led_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movement.friend_led_visits(*_both(spark, tables_dir))
 
 
+def friend_meetups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return meetings.friend_meetups(*_both(spark, tables_dir))
+
+
+def duplicate_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.duplicate_places(read_checkins(spark, tables_dir))
+
+
 # Communities and reach ---------------------------------------------------------
 
 
@@ -245,6 +255,12 @@ def reach_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.community_report(ranking)
 
 
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All reports from raw lines, written to a new folder in the shared checkpoint folder."""
+    checkin_lines, friendship_lines = read_checkin_lines(spark, tables_dir), read_friendship_lines(spark, tables_dir)
+    return jobs.run_export(checkin_lines, friendship_lines, scratch_path(spark, "export"))
+
+
 # Approximate answers -----------------------------------------------------------
 
 
@@ -357,3 +373,17 @@ SELECT u.location_id, u.largest_community_size, d.largest_community_size AS larg
 FROM ({communities.LARGEST_COMMUNITIES_SQL}) u JOIN ({reach.LARGEST_REACH_SQL}) d USING (location_id)
 WHERE d.largest_community_size < u.largest_community_size
 """
+
+EXPORT_REPORTS_SQL = f"""
+WITH RECURSIVE
+checkins AS ({raw_lines.GOOD_CHECKIN_LINES_SQL}),
+friendships AS (SELECT * FROM ({raw_lines.PARSE_FRIENDSHIP_LINES_SQL}) WHERE user_id IS NOT NULL AND friend_id IS NOT NULL),
+{communities.COMMUNITY_SQL_PREFIX.strip().removeprefix("WITH RECURSIVE")},
+hours AS (SELECT CAST(substr(checkin_time, 12, 2) AS INTEGER) AS h, count(*) AS freq FROM checkins GROUP BY 1),
+ranked AS (
+  SELECT 'location' AS report, location_id AS ties, CAST(location_id AS VARCHAR) AS key, count(*) AS measure FROM checkins GROUP BY 2
+  UNION ALL SELECT 'user', user_id, CAST(user_id AS VARCHAR), count(*) FROM checkins GROUP BY 2
+  UNION ALL SELECT 'hour', h, printf('[%02d:00, %02d:00)', h, h + 1), freq FROM hours
+  UNION ALL SELECT 'community', location_id, CAST(location_id AS VARCHAR), max(community_size) FROM sizes GROUP BY 2)
+SELECT report, row_number() OVER (PARTITION BY report ORDER BY measure DESC, ties) AS position, key, measure FROM ranked
+"""

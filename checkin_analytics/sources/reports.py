@@ -66,12 +66,16 @@ def report_lines(
 
     ``order`` defaults to ``measure`` descending then ``key`` ascending.
     """
-    spark = ranking.sparkSession
     order = list(order) if order is not None else [F.desc(measure), F.asc(key)]
-    body = number_rows(ranking, order, first=3).select(
-        "line_no", report_line(F.col(key), F.col(measure)).alias("line")
+    return titled_lines(number_rows(ranking, order), key, measure, title, header)
+
+
+def titled_lines(numbered: DataFrame, key: str, measure: str, title: str, header: str) -> DataFrame:
+    """Report lines (line_no, line) of a ranking whose rows are numbered from 1 in ``line_no``."""
+    body = numbered.select(
+        (F.col("line_no") + 2).alias("line_no"), report_line(F.col(key), F.col(measure)).alias("line")
     )
-    heading = spark.createDataFrame([(1, title), (2, header)], "line_no BIGINT, line STRING")
+    heading = numbered.sparkSession.createDataFrame([(1, title), (2, header)], "line_no BIGINT, line STRING")
     return heading.unionByName(body)
 
 
