@@ -9,12 +9,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkin_analytics.runtime import cut_lineage
+
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, target: str, per_class: int, eligible: Column | None = None
 ) -> DataFrame:
     """At most ``per_class`` labelled documents of each class: doc_id, text, label, weight.
 
+    Only labels of documents that are in the table count.
+
     Rows are taken in the order of a hash of their id, so the same tables give
     the same sample. ``weight`` restores the shares that the classes have among
     all eligible labels. A document labelled twice counts as 1 if either row
@@ -27,6 +31,7 @@ def labelled_sample(
         .groupBy("doc_id")
         .agg(F.max(target).cast("int").alias("label"))
     )
+    marked = cut_lineage(marked.join(documents.select("doc_id"), "doc_id", "left_semi"))
     totals = {r["label"]: r["n"] for r in marked.groupBy("label").agg(F.count("*").alias("n")).collect()}
     picked = None
     for label, total in sorted(totals.items()):
@@ -46,7 +51,8 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], dict]) -> dict:
     """Fit a model on a bounded sample in one Spark task; only the model reaches the driver.
 
     The rows are put in the order of their ids first, so the model does not
-    depend on how the input was split.
+    depend on how the input was split. The model's ``classes`` is the number of
+    different labels it was fitted on; with fewer than two it can't tell documents apart.
     """
 
     columns = {c: [] for c in ("doc_id", "text", "label", "weight")}
@@ -54,7 +60,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], dict]) -> dict:
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         whole = pd.concat(list(parts) or [pd.DataFrame(columns)])
         whole = whole.sort_values(["doc_id", "text"], kind="stable").reset_index(drop=True)
-        yield pd.DataFrame({"model": [pickle.dumps(fit(whole))]})
+        yield pd.DataFrame({"model": [pickle.dumps({**fit(whole), "classes": whole["label"].nunique()})]})
 
     row = sample.repartition(1).mapInPandas(run, "model binary").first()
-    return pickle.loads(row["model"]) if row else fit(pd.DataFrame(columns))
+    return pickle.loads(row["model"]) if row else {**fit(pd.DataFrame(columns)), "classes": 0}

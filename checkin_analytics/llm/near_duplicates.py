@@ -461,6 +461,15 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFra
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents, with all their columns, less all but one of each group of near-duplicates."""
-    gone = cut_lineage(near_duplicates(documents, words).where("NOT kept").select("doc_id").distinct())
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """The documents, with all their columns, less all but one of each group of near-duplicates.
+
+    Of rows that are equal in all columns, one stays.
+    """
+    found = near_duplicates(documents, words).groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    found = cut_lineage(found.where("NOT kept OR rows > 1"))
+    left = documents.join(found.where("NOT kept"), "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.where("kept AND rows > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").distinct()
+    return left.join(repeated, "doc_id", "left_anti").unionByName(once)

@@ -116,6 +116,11 @@ def _step(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int,
     """One move or exchange that takes tokens out of ``source`` into a sequence at least as full; False if none is left."""
     mine = np.flatnonzero(bins == source)
     mine = mine[np.argsort(-lengths[mine], kind="stable")]
+    # Pieces of one length are alike: one of each is tried alone, and two together.
+    new = np.diff(lengths[mine], prepend=0) != 0
+    second = np.flatnonzero(~new & np.roll(new, 1))
+    twins = [(mine[n - 1], mine[n]) for n in second]
+    mine = mine[new]
     room = np.where((fill >= fill[source]) & (fill > 0), size - fill, -1)
     room[source] = -1
     for i in mine:  # a move, to the fullest sequence with room
@@ -126,7 +131,7 @@ def _step(lengths: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int,
     theirs = np.flatnonzero(room[bins] > 0)
     if len(theirs) == 0:
         return False
-    pairs = [(i,) for i in mine] + [(i, j) for n, i in enumerate(mine[:32]) for j in mine[n + 1 : 32]]
+    pairs = [(i,) for i in mine] + twins + [(i, j) for n, i in enumerate(mine) for j in mine[n + 1 :]]
     for out in pairs:  # one or two pieces for one shorter piece
         gain = lengths[list(out)].sum() - lengths[theirs]
         gain = np.where(gain <= room[bins[theirs]], gain, 0)
@@ -186,6 +191,8 @@ def _packed(pieces: DataFrame, tasks: int, size: int, level: int, last: bool) ->
         if not held:
             return
         table = pa.Table.from_batches(held)
+        # In a fixed order, so that a task that is run again finds the same places.
+        table = table.sort_by([(f.name, "ascending") for f in table.schema if not pa.types.is_nested(f.type)])
         lengths = table.column("length").to_numpy().astype(np.int64)
         bins = empty_bins(lengths, best_fit(lengths, size), size)
         order = np.argsort(bins, kind="stable")

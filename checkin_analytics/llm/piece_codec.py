@@ -5,7 +5,8 @@ Encoding reads a text once: at each position, the automaton's output links give
 every piece that ends there, and each may improve the best score up to that
 position (Viterbi). Following the choices back gives the pieces. A character
 that is no piece becomes its bytes. All distinct words of a batch are read side
-by side in numpy; words start at a space, and no piece reaches past one.
+by side in numpy; words start at a space, and no piece reaches past one. Where only
+a few long words are left, such as texts without spaces, each is read on by itself.
 
 Scores are log-probabilities. Files of the BPE kind hold merge ranks instead;
 by Zipf's law, rank r stands for a log-probability of about -ln(r) less a
@@ -15,6 +16,7 @@ constant.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,7 @@ ROOT = 0
 UNKNOWN_COST = 10.0  # below the lowest score of any piece
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 BPE = 2  # kind of model
+FEW = 32  # words that are sooner read one by one than side by side
 
 
 class PieceCodec:
@@ -55,7 +58,7 @@ class PieceCodec:
         self.sizes = np.array([len(s) for s in surface])
         self.first = np.cumsum(self.sizes) - self.sizes
         self.surface = np.frombuffer(b"".join(surface), np.uint8)
-        self.score = np.array(scores, np.float32)
+        self.score = np.array(scores)
         self.unknown = float(min(scores[i] for i in normal)) - UNKNOWN_COST
         self._build([(surface[i], i) for i in normal])
 
@@ -92,6 +95,39 @@ class PieceCodec:
                 self.next[inner] = self.next[fail[inner]]
             leaves = np.setdiff1d(node, np.unique(np.array(levels[depth + 1])[:, 0]) if depth + 1 < len(levels) else [])
             self.next[leaves] = self.next[fail[leaves]]
+        self.ending: dict[int, list[tuple[int, int, float]]] = {}
+
+    def _pieces_at(self, state: int) -> list[tuple[int, int, float]]:
+        """Length, number and score of every piece that ends in a state, longest first."""
+        if state not in self.ending:
+            node, found = state if self.piece[state] >= 0 else self.output[state], []
+            while node != ROOT:
+                piece = int(self.piece[node])
+                found.append((int(self.sizes[piece]), piece, float(self.score[piece])))
+                node = self.output[node]
+            self.ending[state] = found
+        return self.ending[state]
+
+    def _read_on(self, word: np.ndarray, at: int, state: int, character: int, places: tuple[np.ndarray, ...]) -> None:
+        """Read the bytes of one word from ``at`` on; ``places`` holds its part of best, chosen and back."""
+        best, chosen, back = (memoryview(x) for x in places)
+        following, text = memoryview(self.next.reshape(-1)), word.tobytes()
+        for at in range(at, len(text)):
+            place = at + 1
+            if text[at] & 0xC0 != 0x80:
+                character = at
+            state = following[state * 256 + text[at]]
+            single, top = False, -math.inf
+            for length, piece, score in self._pieces_at(state):
+                total = best[place - length] + score
+                if total > top:
+                    top, chosen[place], back[place] = total, piece, length
+                single = single or length == place - character
+            if not single and (place == len(text) or text[place] & 0xC0 != 0x80):
+                total = best[character] + self.unknown
+                if total > top:
+                    top, chosen[place], back[place] = total, -1, place - character
+            best[place] = top
 
     def segment(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of each word end to end, and how many each word has."""
@@ -99,7 +135,7 @@ class PieceCodec:
         sizes = np.diff(bounds)
         if len(data) == 0:
             return np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
-        best = np.full(len(data) + len(sizes), -np.inf, np.float32)  # one place more than bytes for each word
+        best = np.full(len(data) + len(sizes), -np.inf)  # one place more than bytes for each word
         begin = bounds[:-1] + np.arange(len(sizes))
         best[begin] = 0
         chosen = np.full(len(best), -1)  # the last piece on the best way to a place, -1 for an unknown character
@@ -110,6 +146,11 @@ class PieceCodec:
         longer = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(int(sizes.max())), side="right")
         for at, count in enumerate(longer):
             word = by_size[:count]
+            if count < FEW:
+                for i in word.tolist():
+                    own = slice(begin[i], begin[i] + sizes[i] + 1)
+                    self._read_on(data[bounds[i] : bounds[i + 1]], at, int(state[i]), int(character[i]), (best[own], chosen[own], back[own]))
+                break
             byte = data[bounds[word] + at]
             character[word] = np.where((byte & 0xC0) != 0x80, at, character[word])
             state[word] = self.next[state[word], byte]
@@ -145,11 +186,18 @@ class PieceCodec:
         place, word = begin + sizes, np.arange(len(sizes))
         while True:
             word = word[place[word] > begin[word]]
-            if len(word) == 0:
+            if len(word) < FEW:
                 break
             at = place[word]
             found.append((word, at - back[at], chosen[at], back[at]))
             place[word] = at - back[at]
+        for i in word.tolist():
+            ends, at, to, steps = [], int(place[i]), int(begin[i]), memoryview(back)
+            while at > to:
+                ends.append(at)
+                at -= steps[at]
+            ends = np.array(ends)
+            found.append((np.full(len(ends), i), ends - back[ends], chosen[ends], back[ends]))
         word, start, piece, length = (np.concatenate(x) for x in zip(*found))
         order = np.argsort(start, kind="stable")  # places of later words are higher
         word, start, piece, length = word[order], start[order], piece[order], length[order]
@@ -252,3 +300,24 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", F.col("ids").cast("array<int>").alias("ids")).mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+
+
+def checked_pieces(documents: DataFrame, model_file: str) -> DataFrame:
+    """doc_id, ``ids`` as from :func:`encode_pieces`, and ``decoded_crc32``, the CRC of the text they decode to.
+
+    Both ways are taken in the same task, so the ids leave it only once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_codec(model_file)
+        for batch in batches:
+            for part in text_slices(batch):
+                ids, bounds = codec.encode(part.column("text"))
+                data, ends = text_bytes(codec.decode(ids, bounds))
+                data, ends = memoryview(data), ends.tolist()
+                crc = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), lists, pa.array(crc, pa.int64())], ["doc_id", "ids", "decoded_crc32"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded_crc32 long")

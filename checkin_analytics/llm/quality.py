@@ -200,5 +200,10 @@ def score_quality(documents: DataFrame, model: dict, carry: Sequence[str] = ("do
 
 
 def keep_good(documents: DataFrame, model: dict, at_least: float = KEEP_FROM) -> DataFrame:
-    """The documents, with all their columns, whose score is at least ``at_least``."""
+    """The documents, with all their columns, whose score is at least ``at_least``.
+
+    Where the model had no labels of both classes to learn from, all documents stay.
+    """
+    if model["classes"] < 2:
+        return documents
     return with_scores(documents, lambda texts: network_scores(model, texts), documents.columns, at_least=at_least)

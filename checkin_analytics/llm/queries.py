@@ -93,10 +93,8 @@ def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and the CRC of the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = piece_codec.encode_pieces(_table(spark, tables_dir, "documents"), model)
-    return piece_codec.decode_pieces(encoded, model).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")
-    )
+    checked = piece_codec.checked_pieces(_table(spark, tables_dir, "documents"), model)
+    return checked.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded_crc32")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,5 +158,10 @@ def score_toxicity(documents: DataFrame, model: dict, carry: Sequence[str] = ("d
 
 
 def drop_toxic(documents: DataFrame, model: dict, below: float = TOXIC_FROM) -> DataFrame:
-    """The documents, with all their columns, whose score is under ``below``."""
+    """The documents, with all their columns, whose score is under ``below``.
+
+    Where the model had no labels of both classes to learn from, all documents stay.
+    """
+    if model["classes"] < 2:
+        return documents
     return with_scores(documents, lambda texts: classifier_scores(model, texts), documents.columns, below=below)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -98,6 +99,26 @@ def test_local_search_empties_bins():
     assert len(np.unique(better)) < len(np.unique(first))
 
 
+def test_two_of_many_pieces_are_exchanged_for_one():
+    lengths = np.array([*range(40, 81), 80, 4015])  # only the two shortest pieces fit in place of the 80
+    bins = np.array([0] * 41 + [1, 1])
+    fill = np.bincount(bins, lengths).astype(np.int64)
+    assert packing._step(lengths, bins, fill, 0, 4096)
+    assert fill.tolist() == [sum(range(40, 81)) - 1, 4096]
+    assert bins[[0, 1, 41]].tolist() == [1, 1, 0]
+
+
+def test_a_task_that_is_run_again_packs_alike(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, 0, int(n)) for i, n in enumerate(rng.integers(1, 3000, 300))]
+    places = []
+    for _ in range(2):
+        rng.shuffle(rows)
+        pieces = spark.createDataFrame([tuple(map(int, r)) for r in rows], "doc_id long, piece long, length long")
+        places.append(sorted(tuple(r) for r in packing.pack(pieces).select("doc_id", "sequence_id", "offset").collect()))
+    assert places[0] == places[1]
+
+
 def test_pieces_agree_with_the_library_and_decode_exactly(odd):
     from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -119,6 +140,24 @@ def test_pieces_agree_with_the_library_and_decode_exactly(odd):
         assert total(r.ids) == pytest.approx(total(library.encode(text)))  # equal scores may be split differently
 
 
+def test_long_texts_without_spaces(monkeypatch):
+    codec = piece_codec.piece_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = np.random.default_rng(2)
+    letters = lambda n: "".join(rng.choice(list("etaoinshr日本語のü\u0378"), n))
+    texts = pa.array([letters(n) for n in (3000, 1, 40, 2000)] + [f"{letters(50)} {letters(9)}" for _ in range(60)], pa.large_string())
+    found = []
+    for few in (0, 32, 10**6):  # all side by side, both, all one by one
+        monkeypatch.setattr(piece_codec, "FEW", max(few, 1))
+        found.append([x.tolist() for x in codec.encode(texts)])
+    assert found[0] == found[1] == found[2]
+    monkeypatch.undo()
+    long = pa.array([letters(600_000)], pa.large_string())  # over a megabyte
+    began = time.process_time()
+    ids, bounds = codec.encode(long)
+    assert time.process_time() - began < 10
+    assert codec.decode(ids, bounds).to_pylist() == long.to_pylist()
+
+
 def _groups(texts, words):
     """Groups by comparing all pairs."""
     sets = {}
