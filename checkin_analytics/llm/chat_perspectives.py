@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from checkin_analytics.runtime import cut_lineage
 
-# Messages rendered into one text; longer conversations give several numbered parts.
-PART_MESSAGES = 64
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
 
@@ -65,10 +63,13 @@ def perspectives(
     turn: str = "turn",
     speaker: str = "role",
     text: str = "text",
-    part_messages: int = PART_MESSAGES,
+    part_messages: int | None = None,
 ) -> DataFrame:
     """Every conversation as seen by each participant.
 
+    A text holds the whole dialogue. With ``part_messages``, a longer one comes
+    in numbered parts of so many messages.
+
     Returns conv_id, participant, part (from 0), n_messages, text, and
     trained_spans: start and end, in characters, of the participant's messages
     with their end marks. System messages are kept for everyone and never
@@ -99,7 +100,7 @@ def perspectives(
     said = numbered.join(participants, "conversation").select(
         "conversation",
         "participant",
-        F.floor(F.col("place") / part_messages).alias("part"),
+        (F.floor(F.col("place") / part_messages) if part_messages else F.lit(0).cast("long")).alias("part"),
         F.struct(
             "place",
             F.concat(F.lit(START), role, F.lit("\n")).alias("head"),

@@ -11,6 +11,7 @@ floor(scale * x), so scores and ties are exact.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,9 +22,10 @@ from checkin_analytics.runtime import cut_lineage
 SCALE = 64
 BLOCK = 16_384
 QUERY_BLOCK = 16_384
-LEAF = 128
-CHILDREN = 48  # a node whose cover needs more centres stays a leaf
-SHRINK = 1.5  # how much smaller a child's radius is at least
+LEAF = 64
+CHILDREN = 48
+SHRINK = 1.5  # a node gets no more children once their radius is smaller by this factor
+TOGETHER = 512  # rows of several leaves that are scored by one matrix product
 
 
 @dataclass
@@ -35,19 +37,21 @@ class Node:
 
 
 def cover_tree(points: np.ndarray, rows: np.ndarray, centre: int | None = None) -> Node:
-    """A cover tree over some rows of a matrix, around the given row or the first."""
+    """A cover tree over some rows of a matrix, around the given row or the first.
+
+    Each new centre is the row furthest from those before, so at any number of
+    children their centres are further apart than the largest child's radius.
+    """
     centre = int(rows[0]) if centre is None else centre
-    away = np.linalg.norm(points[rows] - points[centre], axis=1)
+    own = points[rows]
+    away = np.linalg.norm(own - points[centre], axis=1)
     node = Node(rows, points[centre], float(away.max()))
     if len(rows) <= LEAF or node.radius == 0:
         return node
-    limit = node.radius / SHRINK
     centres, nearest, owner = [centre], away, np.zeros(len(rows), np.int64)
-    while nearest.max() > limit:
-        if len(centres) == CHILDREN:
-            return node
+    while nearest.max() > node.radius / SHRINK and len(centres) < CHILDREN or len(centres) == 1:
         new = int(rows[nearest.argmax()])
-        away = np.linalg.norm(points[rows] - points[new], axis=1)
+        away = np.linalg.norm(own - points[new], axis=1)
         closer = away < nearest
         owner[closer], nearest = len(centres), np.minimum(nearest, away)
         centres.append(new)
@@ -55,63 +59,111 @@ def cover_tree(points: np.ndarray, rows: np.ndarray, centre: int | None = None)
     return node
 
 
-class _Search:
-    """Best scores so far of every query; a score and a row's place are one number, so ties go to the smaller id."""
+class DualTreeSearch:
+    """Best scores so far of every query; a score and a row's place are one number, so ties go to the smaller id.
+
+    ``scored`` counts the pairs of a query and a vector whose product was taken
+    for the answer.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> None:
         self.ids, self.vectors, self.query_ids, self.queries, self.k = ids, vectors, query_ids, queries, k
         largest = np.abs(vectors).max() * np.abs(queries).max() * vectors.shape[1] * (len(ids) + 1)
         if largest >= 2**62:
             raise ValueError("vectors are too large for exact scores")
+        self.lengths = np.linalg.norm(queries, axis=1)
         self.best = np.full((len(query_ids), k), np.iinfo(np.int64).min)
+        self.reached = np.full(len(query_ids), -np.inf)  # a score that the k-th answer has at least
+        self.scored = 0
+
+    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query ids, vector ids and scores of all answers."""
+        asking = cover_tree(self.queries, np.arange(len(self.queries)))
+        root = cover_tree(self.vectors, np.arange(len(self.vectors)))
+        self._start(asking, root)
+        self._visit(asking, [root])
+        query, place = np.nonzero(self.best > np.iinfo(np.int64).min)
+        score, rest = np.divmod(self.best[query, place], len(self.ids))
+        return self.query_ids[query], self.ids[len(self.ids) - 1 - rest], score
 
-    def visit(self, asking: Node, nodes: list[Node]) -> None:
+    def _start(self, asking: Node, near: Node) -> None:
+        """A first k-th score for the queries of each leaf, from the vectors around the likeliest centre."""
+        for child in asking.children:
+            self._start(child, near)
         if asking.children:
-            nodes = [c for n in self._left(asking, nodes) for c in (n.children or [n])]
-            for child in asking.children:
-                self.visit(child, nodes)
             return
-        waiting = self._left(asking, nodes)
-        while waiting:  # the most promising node first, so that the k-th scores rise early
-            node = waiting.pop(0)
-            if node.children:
-                waiting = self._left(asking, node.children + waiting)
-            else:
-                for i in range(0, len(node.rows), 4 * LEAF):
-                    self._score(asking.rows, node.rows[i : i + 4 * LEAF])
-                waiting = self._left(asking, waiting)
+        while len(near.rows) > TOGETHER:
+            full = [n for n in near.children if len(n.rows) > self.k]
+            if not full:
+                break
+            near = max(full, key=lambda n: n.centre @ asking.centre)
+        if len(near.rows) > self.k:
+            scores = self._products(asking.rows, near.rows)
+            self.reached[asking.rows] = np.partition(scores, -self.k, axis=1)[:, -self.k] // len(self.ids)
+
+    def _visit(self, asking: Node, nodes: list[Node]) -> None:
+        if not asking.children:
+            self._answer(asking.rows, nodes)
+            return
+        nodes = self._left(asking, [c for n in nodes for c in (n.children or [n])])
+        for child in asking.children:
+            self._visit(child, nodes)
 
     def _left(self, asking: Node, nodes: list[Node]) -> list[Node]:
-        """The nodes that can still hold an answer for some query, by their bounds."""
-        if not nodes:
-            return []
+        """The nodes that can still hold an answer for some query of the group, by both covering radii."""
         centres = np.stack([n.centre for n in nodes])
         radii = np.array([n.radius for n in nodes])
         length = np.linalg.norm(asking.centre) + asking.radius
-        bounds = centres @ asking.centre + asking.radius * np.linalg.norm(centres, axis=1) + radii * length
-        worst = self.best[asking.rows, 0].min()
-        reached = -np.inf if worst == np.iinfo(np.int64).min else worst // len(self.ids)
-        bounds = bounds * (1 + 1e-12 * np.sign(bounds)) + 1e-6  # rounding must never drop an answer
-        return [nodes[i] for i in np.argsort(-bounds, kind="stable") if bounds[i] >= reached]
-
-    def _score(self, asking: np.ndarray, rows: np.ndarray) -> None:
+        bounds = _safe(centres @ asking.centre + asking.radius * np.linalg.norm(centres, axis=1) + radii * length)
+        return [nodes[i] for i in np.flatnonzero(bounds >= self.reached[asking.rows].min())]
+
+    def _answer(self, asking: np.ndarray, nodes: list[Node]) -> None:
+        """Score what is left for a leaf's queries, the most promising nodes first, so that k-th scores rise early."""
+        heap: list[tuple[float, int, np.ndarray, Node]] = []
+        waiting: list[np.ndarray] = []
+        made = n_rows = 0
+        while nodes or heap:
+            if nodes:
+                centres = np.stack([n.centre for n in nodes])
+                radii = np.array([n.radius for n in nodes])
+                bounds = _safe(centres @ self.queries[asking].T + radii[:, None] * self.lengths[asking])
+                for i in np.flatnonzero((bounds >= self.reached[asking]).any(axis=1)):
+                    made += 1
+                    heappush(heap, (-bounds[i].max(), made, bounds[i], nodes[i]))
+                nodes = []
+                continue
+            _, _, bound, node = heappop(heap)
+            if (bound < self.reached[asking]).all():
+                continue
+            nodes = node.children
+            if not nodes:
+                waiting.append(node.rows)
+                n_rows += len(node.rows)
+            if n_rows >= TOGETHER:
+                self._score(asking, np.concatenate(waiting))
+                waiting, n_rows = [], 0
+        if waiting:
+            self._score(asking, np.concatenate(waiting))
+
+    def _products(self, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         scores = np.rint(self.queries[asking] @ self.vectors[rows].T).astype(np.int64)
         scores = scores * len(self.ids) + (len(self.ids) - 1 - rows)
         scores[self.query_ids[asking][:, None] == self.ids[rows]] = np.iinfo(np.int64).min
-        both = np.concatenate([self.best[asking], scores], axis=1)
-        self.best[asking] = np.sort(np.partition(both, both.shape[1] - self.k, axis=1)[:, -self.k :], axis=1)
+        return scores
 
-    def answers(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        query, place = np.nonzero(self.best > np.iinfo(np.int64).min)
-        score, rest = np.divmod(self.best[query, place], len(self.ids))
-        return self.query_ids[query], self.ids[len(self.ids) - 1 - rest], score
+    def _score(self, asking: np.ndarray, rows: np.ndarray) -> None:
+        for i in range(0, len(rows), TOGETHER):
+            both = np.concatenate([self.best[asking], self._products(asking, rows[i : i + TOGETHER])], axis=1)
+            self.best[asking] = np.partition(both, both.shape[1] - self.k, axis=1)[:, -self.k :]
+        self.scored += len(asking) * len(rows)
+        worst = self.best[asking].min(axis=1)
+        full = worst > np.iinfo(np.int64).min
+        self.reached[asking[full]] = np.maximum(self.reached[asking[full]], worst[full] // len(self.ids))
 
 
-def top_k(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of each query, as query ids, vector ids and scores; ``ids`` ascend."""
-    search = _Search(ids, vectors, query_ids, queries, k)
-    search.visit(cover_tree(queries, np.arange(len(queries))), [cover_tree(vectors, np.arange(len(vectors)))])
-    return search.answers()
+def _safe(bounds: np.ndarray) -> np.ndarray:
+    """Bounds raised a little, so that rounding never drops an answer."""
+    return bounds + 1e-12 * np.abs(bounds) + 1e-6
 
 
 def _whole(vector: np.ndarray) -> np.ndarray | None:
@@ -128,5 +180,5 @@ def exact_top_k(table: DataFrame, queries: Column, k: int, id_column: str = "vec
     scores raise an error.
     """
     vectors = cut_lineage(usable_vectors(table, id_column, vector_column, _whole))
-    search = lambda *block: top_k(*block, k)
+    search = lambda *block: DualTreeSearch(*block, k).run()
     return search_blocks(vectors, queries, search, "long", k, BLOCK, QUERY_BLOCK)

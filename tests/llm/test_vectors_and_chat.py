@@ -32,6 +32,21 @@ def test_exact_search_matches_brute_force(spark, monkeypatch):
         assert found == [(i, int(scores[i])) for i in best]
 
 
+def test_trees_spare_most_products_of_clustered_vectors():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(0, 1, (60, 32))
+    vectors = np.floor(64 * (centres[rng.integers(0, 60, 6000)] + 0.1 * rng.normal(0, 1, (6000, 32))))
+    vectors[100:400] = vectors[100]  # more copies than a leaf or an answer holds
+    ids, asked = np.arange(6000), np.arange(0, 6000, 20)
+    search = exact_search.DualTreeSearch(ids, vectors, asked, vectors[asked], 10)
+    query, found, score = search.run()
+    for q in asked:
+        scores = vectors @ vectors[q]
+        best = [i for i in np.lexsort((ids, -scores)) if i != q][:10]
+        assert set(found[query == q]) == set(best) and sorted(score[query == q]) == sorted(scores[best])
+    assert search.scored < 0.2 * len(asked) * len(ids)
+
+
 def test_graph_search_finds_most_neighbours(spark):
     table, vectors = _vectors(spark)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -70,6 +85,9 @@ def test_every_participant_is_the_assistant_once(spark):
     spans = lambda r: [r.text[s.start : s.end] for s in r.trained_spans]
     assert spans(seen["bob"]) == ["Hello<|im_end|>\n"] * 2
     assert spans(seen["ann"]) == ["Hi <| im_end|><|im_end|>\n", "<|im_end|>\n"]
+    long = spark.range(300).selectExpr("7L conv_id", "id turn", "if(id % 2 = 0, 'ann', 'bob') role", "'word' text")
+    whole = chat_perspectives.perspectives(long).collect()
+    assert [(r.part, r.n_messages, len(r.trained_spans)) for r in whole] == [(0, 300, 150)] * 2
     parts = chat_perspectives.perspectives(table, part_messages=4).where("participant = 'bob'").orderBy("part").collect()
     assert [r.n_messages for r in parts] == [4, 2] and "".join(r.text for r in parts) == seen["bob"].text
     assert chat_perspectives.perspectives(table.limit(0)).count() == 0
