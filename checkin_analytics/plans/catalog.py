@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checkin_analytics.operators import approx, bridges, communities, meetings, movement, places, quality, rankings, reach, social, suggestions
+from checkin_analytics.operators import approx, bridges, circles, communities, cores, meetings, movement, places, quality, rankings, reach, social, suggestions
 from checkin_analytics.plans import jobs
 from checkin_analytics.runtime import scratch_path
 from checkin_analytics.sources import lines as raw_lines
@@ -179,6 +179,14 @@ def community_bridges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bridges.community_bridges(*_both(spark, tables_dir))
 
 
+def friend_circles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return circles.friend_circles(read_friendships(spark, tables_dir))
+
+
+def community_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cores.community_cores(*_both(spark, tables_dir))
+
+
 def largest_community_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return communities.largest_community_members(*_both(spark, tables_dir))
 
