@@ -5,8 +5,8 @@ inside groups less the share expected by chance. As in the Louvain method (Blond
 et al., "Fast unfolding of communities in large networks", 2008), every node moves
 to the neighbouring group that adds most to it, until little is gained; then each
 group becomes one node of a smaller network and the search starts again. Here all
-nodes weigh their moves at once, in joins and sums. A random half of them moves in
-each round, so that neighbours don't keep changing places.
+nodes weigh their moves at once, in joins and sums. Three quarters of them, drawn
+anew each round, may move, so that neighbours don't keep changing places.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from checkin_analytics.operators.components import connected_components
 from checkin_analytics.operators.social import undirected_friendships
 from checkin_analytics.runtime import cut_lineage
 
-GAIN = 0.0005  # modularity that a round or a level must add for the search to go on
+GAIN = 0.0005  # modularity that a level must add for the search to go on
+STEP = 0.004  # share of the modularity so far that a round must add, or the groups are merged
+MOVING = 3  # quarters of the nodes that may move in a round
 
 
 def _weighed(edges: DataFrame, nodes: DataFrame, whole: int, turn: int) -> DataFrame:
@@ -27,7 +29,7 @@ def _weighed(edges: DataFrame, nodes: DataFrame, whole: int, turn: int) -> DataF
     links = edges.join(groups, "other").groupBy("node", "to").agg(F.sum("weight").alias("linked"))
     totals = cut_lineage(nodes.groupBy("group").agg(F.sum("degree").alias("total")))
     own = nodes.join(totals, "group")
-    offers = cut_lineage(links).join(totals.withColumnRenamed("group", "to"), "to").join(nodes.select("node", "group", "degree"), "node")
+    offers = links.join(totals.withColumnRenamed("group", "to"), "to").join(nodes.select("node", "group", "degree"), "node")
     away = F.col("to") != F.col("group")
     gain = F.col("linked") - F.col("degree") * F.col("total") / whole
     best = offers.groupBy("node").agg(
@@ -35,7 +37,7 @@ def _weighed(edges: DataFrame, nodes: DataFrame, whole: int, turn: int) -> DataF
         F.coalesce(F.max(F.when(~away, F.col("linked"))), F.lit(0)).alias("linked"),
     )
     stay = F.col("linked") - F.col("degree") * (F.col("total") - F.col("degree")) / whole
-    moves = (F.col("best.gain") > stay) & (F.xxhash64("node", F.lit(turn)) % 2 == 0)
+    moves = (F.col("best.gain") > stay) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) < MOVING)
     return own.join(best, "node", "left").select(
         "node", "group", "degree", "inside",
         F.coalesce("linked", F.lit(0)).alias("linked"),
@@ -57,7 +59,7 @@ def _moved(edges: DataFrame, nodes: DataFrame, whole: int) -> tuple[DataFrame, f
         gained = now - reached if best is not None else 1.0
         if gained > 0:
             best, reached = weighed, now
-        if gained < GAIN:
+        if gained < max(GAIN, STEP * now):
             return best, reached
         nodes = weighed.select("node", F.col("next").alias("group"), "degree", "inside")
         turn += 1
