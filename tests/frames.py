@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 CHECKIN_DDL = "user_id BIGINT, checkin_time STRING, latitude DOUBLE, longitude DOUBLE, location_id BIGINT"
 FRIEND_DDL = "user_id BIGINT, friend_id BIGINT"
 
@@ -14,3 +16,13 @@ def checkins_df(spark, rows):
 
 def friends_df(spark, pairs):
     return spark.createDataFrame(list(pairs), FRIEND_DDL)
+
+
+def tables_written(spark) -> set[str]:
+    """Folders of the intermediate tables written so far in this session."""
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return {os.path.join(root, name) for name in os.listdir(root) if name.startswith("cut-")}
+
+
+def rows_in(spark, folders) -> int:
+    return sum(spark.read.parquet(folder).count() for folder in folders)

@@ -10,7 +10,7 @@ import random
 from checkin_analytics.operators.meetings import friend_meetups
 from checkin_analytics.operators.places import EARTH_M, duplicate_places
 from checkin_analytics.plans import jobs
-from frames import checkins_df, friends_df
+from frames import checkins_df, friends_df, rows_in, tables_written
 
 
 def test_friends_meet_within_an_hour(spark):
@@ -25,6 +25,13 @@ def test_friends_meet_within_an_hour(spark):
     assert got == [(1, 1, 2, 2, datetime.date(2010, 1, 2))]
 
 
+def test_checkins_without_company_are_dropped_before_friends_are_looked_up(spark):
+    visits = checkins_df(spark, [(u, f"2010-01-{1 + u % 28:02d}T{u // 28 * 3:02d}:00:00Z", 1) for u in range(200)])
+    before = tables_written(spark)
+    assert friend_meetups(visits, friends_df(spark, [(u, u + 1) for u in range(199)])).count() == 0
+    assert rows_in(spark, tables_written(spark) - before) == 0
+
+
 def _metres(a, b):
     (y, x), (v, u) = ([math.radians(c) for c in p] for p in (a, b))
     return 2 * EARTH_M * math.asin(math.sqrt(math.sin((y - v) / 2) ** 2 + math.cos(y) * math.cos(v) * math.sin((x - u) / 2) ** 2))
