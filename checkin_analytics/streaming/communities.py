@@ -2,9 +2,9 @@
 
 The state holds, for every group (a location, or a location and day), each
 visitor's community when they arrived, where communities that have since merged
-went, and the size of each. A batch only looks at its new visitors: their friends
-among the known visitors stand for whole communities, so the component search runs
-on new links alone, however large the communities are that they join.
+went, and the size of each that has more than one member. A batch only links its new
+visitors: their friends among the known visitors stand for whole communities, so the
+component search runs on new links alone, however large the communities are that they join.
 
 Communities are named by their smallest member. Names only fall and sizes only
 grow, so the current value of a key is its lowest name or largest size.
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkin_analytics.operators.components import connected_components
+from checkin_analytics.operators.social import colocated_pairs
 from checkin_analytics.runtime import cut_lineage, temporary_tables
 from checkin_analytics.streaming.versions import VersionedTable
 
@@ -36,26 +37,45 @@ def community_state(spark: SparkSession, path: str, groups: dict[str, str]) -> V
     return VersionedTable(spark, path, schema, merge)
 
 
+def _met(new: DataFrame, before: DataFrame, friends: DataFrame, groups: list[str]) -> DataFrame:
+    """(groups..., a, then): new visitors with the first community of each friend who was there before.
+
+    Every pair of friends is spread over the visits of the one who has fewer.
+    """
+    count = lambda visits, user, n: cut_lineage(visits.groupBy(F.col("node").alias(user)).agg(F.count(F.lit(1)).alias(n)))
+    pairs = friends.join(count(new, "user_id", "arrived"), "user_id").join(count(before, "friend_id", "present"), "friend_id")
+    pairs = cut_lineage(pairs)
+    arriving, present = new.withColumnRenamed("node", "user_id"), before.withColumnRenamed("node", "friend_id")
+    few = pairs.where("arrived <= present").select("user_id", "friend_id").join(arriving, "user_id").join(present, [*groups, "friend_id"])
+    many = pairs.where("arrived > present").select("user_id", "friend_id").join(present, "friend_id").join(arriving, [*groups, "user_id"])
+    return few.select(*groups, F.col("user_id").alias("a"), "then").unionByName(many.select(*groups, F.col("user_id").alias("a"), "then"))
+
+
 def _changes(state: VersionedTable, groups: list[str], visitors: DataFrame, friends: DataFrame) -> DataFrame:
     """State rows that new visitors (groups..., node) bring about."""
     of = lambda kind, name: state.current().where(F.col("kind") == kind).select(*groups, "node", F.col("value").alias(name))
-    new = cut_lineage(visitors.distinct().join(of(MEMBER, "seen"), [*groups, "node"], "left_anti"))
-    met = cut_lineage(new.join(friends, F.col("node") == F.col("user_id")).select(*groups, F.col("node").alias("a"), F.col("friend_id").alias("node")))
-    merged = of(MERGED, "into").withColumnRenamed("node", "then")
-    known = met.join(of(MEMBER, "then"), [*groups, "node"]).join(merged, [*groups, "then"], "left")
-    links = known.select(*groups, "a", F.coalesce("into", "then").alias("b"))
-    links = links.unionByName(met.join(new, [*groups, "node"], "left_semi").select(*groups, "a", F.col("node").alias("b")))
+    before = cut_lineage(of(MEMBER, "then"))
+    new = visitors.distinct()
+    first = before.isEmpty()
+    new = cut_lineage(new if first else new.join(before, [*groups, "node"], "left_anti"))
+    pairs = friends.where("user_id < friend_id").toDF("a", "b")
+    links = colocated_pairs(new.withColumnRenamed("node", "user_id"), pairs, groups)
+    if not first:
+        merged = of(MERGED, "into").withColumnRenamed("node", "then")
+        known = _met(new, before, friends, groups).distinct().join(merged, [*groups, "then"], "left")
+        links = links.unionByName(known.select(*groups, "a", F.coalesce("into", "then").alias("b")))
     found = cut_lineage(connected_components(links, groups, "a", "b"))
 
     members = new.join(found, [*groups, "node"], "left").select(*groups, "node", F.coalesce("component", "node").alias("component"))
-    members = cut_lineage(members)
-    joined = cut_lineage(found.join(new, [*groups, "node"], "left_anti").join(of(SIZE, "n"), [*groups, "node"]))
+    joined = found.join(new, [*groups, "node"], "left_anti").join(of(SIZE, "n"), [*groups, "node"], "left")
+    joined = cut_lineage(joined.withColumn("n", F.coalesce("n", F.lit(1).cast("long"))))
     moved = joined.where("component != node").select(*groups, "node", "component")
     # Communities that had merged into one that moves now go on with it.
     followers = of(MERGED, "into").join(moved.withColumnRenamed("node", "into"), [*groups, "into"]).select(*groups, "node", "component")
-    counted = joined.select(*groups, "component", "n").unionByName(members.select(*groups, "component", F.lit(1).cast("long").alias("n")))
+    one = F.lit(1).cast("long").alias("n")
+    counted = joined.select(*groups, "component", "n").unionByName(found.join(new, [*groups, "node"], "left_semi").select(*groups, "component", one))
     sizes = cut_lineage(counted.groupBy(*groups, "component").agg(F.sum("n").alias("n")))
-    largest = sizes.groupBy(*groups).agg(F.max("n").alias("n"))
+    largest = sizes.select(*groups, "n").unionByName(new.select(*groups, one)).groupBy(*groups).agg(F.max("n").alias("n"))
 
     row = lambda rows, node, value, kind: rows.select(*groups, node, F.col(value).alias("value"), F.lit(kind).alias("kind"))
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 
@@ -12,7 +13,7 @@ from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources.tables import read_checkin_lines, read_checkins, read_friendships
 from checkin_analytics.streaming import jobs
 from checkin_analytics.streaming.communities import community_batches, community_state
-from frames import checkins_df, friends_df
+from frames import checkins_df, friends_df, rows_in, tables_written
 
 
 def _split(spark, df, folder, parts):
@@ -204,6 +205,24 @@ def test_communities_grow_by_random_batches(spark, scratch_dir):
     assert _rows(result.current()) == _rows(communities.largest_communities(checkins_df(spark, visits), friends))
 
 
+def _rows_of_batches(spark, folder, groups, batches, friends):
+    """Rows of intermediate tables that each batch has written when it publishes."""
+    state, written, before = community_state(spark, folder, groups), [], tables_written(spark)
+    write = community_batches(state, list(groups), lambda b: b, friends, lambda rows, n: written.append(rows_in(spark, tables_written(spark) - before)))
+    for n, batch in enumerate(batches):
+        write(spark.createDataFrame(batch, ", ".join(f"{name} {kind}" for name, kind in groups.items()) + ", node BIGINT"), n)
+    return written
+
+
+def test_visits_are_not_multiplied_by_friends_elsewhere(spark, scratch_dir):
+    """Thirty users, all friends, each at twenty places and days of their own."""
+    day = datetime.date(2010, 1, 1)
+    friends = friends_df(spark, [(a, b) for a in range(30) for b in range(30) if a != b])
+    visits = [(100 * u + i, day + datetime.timedelta(i), u) for u in range(30) for i in range(20)]
+    written = _rows_of_batches(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT", "day": "DATE"}, [visits], friends)
+    assert written[0] < 5 * len(visits)
+
+
 def test_stored_results_stay_bounded(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     schema = "location_id BIGINT, freq BIGINT"
