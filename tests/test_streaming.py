@@ -223,6 +223,14 @@ def test_visits_are_not_multiplied_by_friends_elsewhere(spark, scratch_dir):
     assert written[0] < 5 * len(visits)
 
 
+def test_later_visits_are_not_multiplied_by_friends_elsewhere(spark, scratch_dir):
+    """The same friends come in two batches, each user to places of their own."""
+    friends = friends_df(spark, [(a, b) for a in range(30) for b in range(30) if a != b])
+    batches = [[(100 * u + i, u) for u in users for i in range(20)] for users in (range(15), range(15, 30))]
+    written = _rows_of_batches(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT"}, batches, friends)
+    assert max(written) < 5 * sum(map(len, batches))
+
+
 def test_stored_results_stay_bounded(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     schema = "location_id BIGINT, freq BIGINT"
