@@ -8,6 +8,7 @@ import uuid
 from checkin_analytics.operators.social import visitor_friends
 from checkin_analytics.plans import catalog
 from checkin_analytics.sources.tables import read_checkins, read_friendships, save_bucketed
+from frames import checkins_df, friends_df
 
 
 def _plan(df) -> str:
@@ -50,3 +51,14 @@ def test_bucketed_tables_join_without_a_shuffle(spark, data_dir):
         assert sorted(joined.collect()) == sorted(visitor_friends(checkins, friendships).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_visits_and_friends_are_shuffled_once_each(spark):
+    checkins = checkins_df(spark, [(1, "2010-01-01T00:00:00Z", 5)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(visitor_friends(checkins, friends_df(spark, [(1, 2)])))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 2
