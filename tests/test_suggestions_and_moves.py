@@ -58,6 +58,13 @@ def test_suggestions_equal_a_plain_count_in_any_blocks(spark):
         assert sorted(tuple(r) for r in location_suggestions(checkins, links, block=block).collect()) == sorted(spots)
 
 
+def test_many_ids_with_few_pairs_make_few_tasks(spark):
+    ids = spark.range(100_000)
+    pairs = lambda x, y: ids.select(F.col("id").alias(x), F.col("id").alias(y))
+    tasks = dealt(pairs("row", "mid"), pairs("mid", "col"), pairs("row", "col")).select("row_block", "col_block").distinct()
+    assert tasks.count() == 1
+
+
 def test_no_task_gets_all_pairs_of_a_hub(spark):
     n = 4000
     hub = spark.range(1, n + 1)
