@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from frames import checkins_df, friends_df
 from hypothesis import HealthCheck, given, settings
@@ -155,3 +157,23 @@ def test_matches_union_find_and_search(spark, visits, rows):
         source = min(nodes, key=lambda u: (-sizes[u], u))
         assert got_largest[loc] == (source, sizes[source], _reach_sets(nodes, rows)[source])
     assert len(got_members) == len(set(visits))
+
+
+def test_long_one_way_paths_take_few_rounds(spark):
+    """A path of 120, a cycle of 60 that it enters from the side, and sparse random arcs, each in a location of its own."""
+    rng = random.Random(5)
+    path = [(i, i + 1) for i in range(120)]
+    cycle = [(1000 + i, 1000 + (i + 1) % 60) for i in range(60)] + [(1100, 1030), (1005, 1200), (1200, 1201), (1300, 1201)]
+    sparse = list({(2000 + a, 2000 + b) for a, b in ((rng.randrange(150), rng.randrange(150)) for _ in range(210)) if a != b})
+    places = {1: path, 2: cycle, 3: sparse}
+    c = checkins_df(spark, [(u, "2010-01-01T00:00:00Z", loc) for loc, arcs in places.items() for u in {u for arc in arcs for u in arc}])
+    f = friends_df(spark, [arc for arcs in places.values() for arc in arcs])
+    sizes = {(loc, u): n for loc, arcs in places.items() for u, n in _reach_sizes({u for arc in arcs for u in arc}, arcs).items()}
+    assert {(r[0], r[1]): r[2] for r in reach.visitor_reach(c, f, max_rounds=40).collect()} == sizes
+    got = {}
+    for r in reach.largest_reach_members(c, f, max_rounds=40).collect():
+        got.setdefault(r.location_id, (r.source_user_id, r.reach_size, set()))[2].add(r.user_id)
+    for loc, arcs in places.items():
+        nodes = {u for arc in arcs for u in arc}
+        source = min(nodes, key=lambda u: (-sizes[(loc, u)], u))
+        assert got[loc] == (source, sizes[(loc, source)], _reach_sets(nodes, arcs)[source])
