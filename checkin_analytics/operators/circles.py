@@ -21,15 +21,22 @@ from checkin_analytics.runtime import cut_lineage
 GAIN = 0.0005  # modularity that a level must add for the search to go on
 STEP = 0.004  # share of the modularity so far that a round must add, or the groups are merged
 MOVING = 3  # quarters of the nodes that may move in a round
+FEW = 50_000  # rows about nodes that a join may send to every executor by way of the driver
 
 
-def _weighed(edges: DataFrame, nodes: DataFrame, whole: int, turn: int) -> DataFrame:
+def _side(rows: DataFrame, size: int) -> DataFrame:
+    """A side of a join, kept from the driver when there are many nodes: every round has several joins, which add up."""
+    return rows if size <= FEW else rows.hint("merge")
+
+
+def _weighed(edges: DataFrame, nodes: DataFrame, size: int, whole: int, turn: int) -> DataFrame:
     """The nodes with ``linked``, the weight of their edges into their own group, and ``next``, the group to move to."""
     groups = nodes.select(F.col("node").alias("other"), F.col("group").alias("to"))
-    links = edges.join(groups, "other").groupBy("node", "to").agg(F.sum("weight").alias("linked"))
+    links = edges.join(_side(groups, size), "other").groupBy("node", "to").agg(F.sum("weight").alias("linked"))
     totals = cut_lineage(nodes.groupBy("group").agg(F.sum("degree").alias("total")))
-    own = nodes.join(totals, "group")
-    offers = links.join(totals.withColumnRenamed("group", "to"), "to").join(nodes.select("node", "group", "degree"), "node")
+    own = nodes.join(_side(totals, size), "group")
+    offers = links.join(_side(totals.withColumnRenamed("group", "to"), size), "to")
+    offers = offers.join(_side(nodes.select("node", "group", "degree"), size), "node")
     away = F.col("to") != F.col("group")
     gain = F.col("linked") - F.col("degree") * F.col("total") / whole
     best = offers.groupBy("node").agg(
@@ -38,7 +45,7 @@ def _weighed(edges: DataFrame, nodes: DataFrame, whole: int, turn: int) -> DataF
     )
     stay = F.col("linked") - F.col("degree") * (F.col("total") - F.col("degree")) / whole
     moves = (F.col("best.gain") > stay) & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4)) < MOVING)
-    return own.join(best, "node", "left").select(
+    return own.join(_side(best, size), "node", "left").select(
         "node", "group", "degree", "inside",
         F.coalesce("linked", F.lit(0)).alias("linked"),
         F.when(moves, -F.col("best.to")).otherwise(F.col("group")).alias("next"),
@@ -50,11 +57,11 @@ def _modularity(nodes: DataFrame, whole: int) -> float:
     return groups.agg(F.sum(F.col("inside") / whole - (F.col("degree") / whole) ** 2)).first()[0]
 
 
-def _moved(edges: DataFrame, nodes: DataFrame, whole: int) -> tuple[DataFrame, float]:
+def _moved(edges: DataFrame, nodes: DataFrame, size: int, whole: int) -> tuple[DataFrame, float]:
     """The nodes in the best groups found by moving single nodes, and the modularity of these groups."""
     best, reached, turn = None, None, 0
     while True:
-        weighed = cut_lineage(_weighed(edges, nodes, whole, turn))
+        weighed = cut_lineage(_weighed(edges, nodes, size, whole, turn))
         now = _modularity(weighed, whole)
         gained = now - reached if best is not None else 1.0
         if gained > 0:
@@ -77,25 +84,28 @@ def friend_circles(friendships: DataFrame) -> DataFrame:
     nodes = cut_lineage(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
     nodes = nodes.select("node", F.col("node").alias("group"), "degree", F.lit(0).cast("long").alias("inside"))
     users = nodes.select(F.col("node").alias("user_id"), "group")
+    everyone = size = nodes.count()
     reached = -1.0
     while whole:
-        found, now = _moved(edges, nodes, whole)
+        found, now = _moved(edges, nodes, size, whole)
         if now - reached < GAIN:
             break
         reached = now
         group = found.select("node", "group")
-        users = cut_lineage(users.withColumnRenamed("group", "node").join(group, "node").select("user_id", "group"))
-        ends = edges.join(group, "node").join(group.toDF("other", "to"), "other").where(F.col("group") != F.col("to"))
+        users = cut_lineage(users.withColumnRenamed("group", "node").join(_side(group, size), "node").select("user_id", "group"))
+        ends = edges.join(_side(group, size), "node").join(_side(group.toDF("other", "to"), size), "other").where(F.col("group") != F.col("to"))
         edges = cut_lineage(ends.groupBy(F.col("group").alias("node"), F.col("to").alias("other")).agg(F.sum("weight").alias("weight")))
         nodes = found.groupBy("group").agg(F.sum("degree").alias("degree"), F.sum(F.col("inside") + F.col("linked")).alias("inside"))
         nodes = cut_lineage(nodes.select(F.col("group").alias("node"), "group", "degree", "inside"))
+        size = nodes.count()
     # A group can fall apart when a node that held it together leaves; its parts are circles of their own.
-    ends = friends.join(users, "user_id").join(users.toDF("friend_id", "to"), "friend_id").where(F.col("group") == F.col("to"))
+    ends = friends.join(_side(users, everyone), "user_id").join(_side(users.toDF("friend_id", "to"), everyone), "friend_id").where(F.col("group") == F.col("to"))
     parts = connected_components(ends.select("user_id", "friend_id"), (), "user_id", "friend_id")
     circles = cut_lineage(
-        users.join(parts.withColumnRenamed("node", "user_id"), "user_id", "left")
+        users.join(_side(parts.withColumnRenamed("node", "user_id"), everyone), "user_id", "left")
         .select("user_id", F.coalesce("component", "user_id").alias("circle_id"))
     )
-    return circles.join(circles.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size")), "circle_id").select(
+    sizes = circles.groupBy("circle_id").agg(F.count(F.lit(1)).alias("circle_size"))
+    return circles.join(_side(sizes, everyone), "circle_id").select(
         "user_id", "circle_id", "circle_size"
     )

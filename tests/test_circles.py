@@ -6,8 +6,10 @@ import os
 import random
 from collections import Counter, defaultdict
 
+from checkin_analytics.operators import circles
 from checkin_analytics.operators.circles import friend_circles
 from checkin_analytics.plans import catalog
+from checkin_analytics.runtime import cut_lineage
 from frames import friends_df
 
 
@@ -100,3 +102,11 @@ def test_circles_of_the_tables_are_as_good_as_a_plain_search(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     friends = [tuple(r) for r in spark.read.parquet(f"{folder}/friendships.parquet").select("user_id", "friend_id").collect()]
     _check(catalog.friend_circles(spark, folder).collect(), friends)
+
+
+def test_many_nodes_are_not_sent_to_the_driver(spark):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 3, 1), (3, 2, 1)], "node long, other long, weight long")
+    nodes = spark.createDataFrame([(1, 1, 1, 0), (2, 2, 2, 0), (3, 3, 1, 0)], "node long, group long, degree long, inside long")
+    plan = lambda size: circles._weighed(cut_lineage(edges), cut_lineage(nodes), size, 4, 0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan(3)
+    assert "BroadcastExchange" not in plan(circles.FEW + 1)
