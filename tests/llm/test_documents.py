@@ -20,7 +20,7 @@ from checkin_analytics.llm import (
     token_files,
     toxicity,
 )
-from checkin_analytics.llm.labelled import fit_in_task
+from checkin_analytics.llm.batches import with_scores
 
 SCHEMA = "doc_id long, text string, score string, label int"
 # Texts made up for the tests; the extra columns clash with names that operators use.
@@ -295,18 +295,17 @@ def test_empty_tables_give_no_rows(spark, odd, word_file):
     assert pseudo_likelihood.score_likelihood(none, pseudo_likelihood.fit_language_model(none)).count() == 0
 
 
-def test_fitting_leaves_no_memory_in_the_task_process(spark):
-    def held():
-        with open("/proc/self/statm") as f:
+def test_scoring_leaves_no_freed_memory_in_the_task_process(spark):
+    def held(process="self"):
+        with open(f"/proc/{process}/statm") as f:
             return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
 
-    def fit(sample):
+    def scorer(texts):
         before = held()
-        arrays = [np.ones(1 << 17) for _ in range(300)]  # a MB each
-        return {"process": os.getpid(), "before": before, "during": held(), "arrays": len(arrays)}
-
-    model = fit_in_task(spark.createDataFrame([(1, "a", 1, 1.0)], "doc_id long, text string, label int, weight double"), fit)
-    with open(f"/proc/{model['process']}/statm") as f:
-        after = int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
-    assert model["during"] >= model["before"] + 200
-    assert after < model["before"] + 100
+        arrays = [np.ones(1 << 17) for _ in range(400)]  # a MB each
+        return np.array([os.getpid(), before, held(), len(arrays)], np.float64)
+
+    docs = spark.createDataFrame([(i, "a") for i in range(4)], "doc_id long, text string").coalesce(1)
+    process, before, during, _ = (int(r.score) for r in with_scores(docs, scorer, ["doc_id"]).orderBy("doc_id").collect())
+    assert during >= before + 200
+    assert held(process) < before + 100
