@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkin_analytics.runtime import cut_lineage
+from checkin_analytics.runtime import cut_lineage, temporary_tables
 
 
 class ComponentsNotConverged(RuntimeError):
@@ -115,7 +115,8 @@ def connected_components(
             raise ComponentsNotConverged(
                 f"connected components did not converge within {max_rounds} rounds"
             )
-        current = cut_lineage(_small_star(cut_lineage(_large_star(active, groups)), groups))
+        with temporary_tables(edges.sparkSession) as keep:
+            current = keep(_small_star(cut_lineage(_large_star(active, groups)), groups))
         violations = _star_violations(current, groups)
         if not groups:
             if violations.isEmpty():

@@ -1,8 +1,8 @@
 """Session-level helpers: the shared checkpoint folder and lineage cuts.
 
-Intermediate tables of batch queries stay, as their results may still be read
-from them; the folder is scratch space that the cluster's retention policy
-cleans. Streaming jobs delete theirs after each batch (``temporary_tables``).
+Tables that the result of a batch query is read from stay; the folder is scratch
+space that the cluster's retention policy cleans. Other intermediate tables, and all
+those of streaming jobs, are deleted once they have been used (``temporary_tables``).
 
 Iterative jobs (connected components, reachability) and streaming jobs keep
 their intermediate state in the folder the cluster names in
@@ -13,13 +13,14 @@ an executor; this library never falls back to an executor-local folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,6 +46,24 @@ def scratch_path(spark: SparkSession, kind: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write rows as Parquet, then delete the shuffle files this took.
+
+    Spark otherwise keeps them until the driver collects garbage, so that a driver
+    with much memory lets those of many jobs pile up on the executors' disks.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(SHUFFLE_CLEANUP)
+        else:
+            conf.set(SHUFFLE_CLEANUP, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -60,17 +79,29 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     made = _temporary.get()
     if made is not None:
         made.append(path)
-    df.write.parquet(path)
+    write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Delete the tables that :func:`cut_lineage` writes inside the block when it ends."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables that :func:`cut_lineage` writes inside the block when it ends.
+
+    The block gets a function that does the same as :func:`cut_lineage` for a table needed after it.
+    """
     made: list[str] = []
+    outer = _temporary.get()
     before = _temporary.set(made)
+
+    def keep(df: DataFrame) -> DataFrame:
+        inside = _temporary.set(outer)
+        try:
+            return cut_lineage(df)
+        finally:
+            _temporary.reset(inside)
+
     try:
-        yield
+        yield keep
     finally:
         _temporary.reset(before)
         for name in made:

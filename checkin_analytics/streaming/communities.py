@@ -37,6 +37,11 @@ def community_state(spark: SparkSession, path: str, groups: dict[str, str]) -> V
     return VersionedTable(spark, path, schema, merge)
 
 
+def _of(state: VersionedTable, groups: list[str], kind: str, name: str) -> DataFrame:
+    """The current rows of one kind, their value under the given name."""
+    return state.current().where(F.col("kind") == kind).select(*groups, "node", F.col("value").alias(name))
+
+
 def _met(new: DataFrame, before: DataFrame, friends: DataFrame, groups: list[str]) -> DataFrame:
     """(groups..., a, then): new visitors with the first community of each friend who was there before.
 
@@ -51,29 +56,40 @@ def _met(new: DataFrame, before: DataFrame, friends: DataFrame, groups: list[str
     return few.select(*groups, F.col("user_id").alias("a"), "then").unionByName(many.select(*groups, F.col("user_id").alias("a"), "then"))
 
 
+def _arrivals(state: VersionedTable, groups: list[str], visitors: DataFrame, friends: DataFrame) -> DataFrame:
+    """(groups..., node, arrived, component): new visitors, and the known communities that they link, under their names.
+
+    ``arrived`` is null for known communities, ``component`` for new visitors without friends there.
+    """
+    spark = visitors.sparkSession
+    with temporary_tables(spark) as keep:
+        before = cut_lineage(_of(state, groups, MEMBER, "then"))
+        new = visitors.distinct()
+        first = before.isEmpty()
+        new = cut_lineage(new if first else new.join(before, [*groups, "node"], "left_anti"))
+        with temporary_tables(spark) as keep_found:
+            pairs = friends.where("user_id < friend_id").toDF("a", "b")
+            links = colocated_pairs(new.withColumnRenamed("node", "user_id"), pairs, groups)
+            if not first:
+                merged = _of(state, groups, MERGED, "into").withColumnRenamed("node", "then")
+                known = _met(new, before, friends, groups).distinct().join(merged, [*groups, "then"], "left")
+                links = links.unionByName(known.select(*groups, "a", F.coalesce("into", "then").alias("b")))
+            found = keep_found(connected_components(links, groups, "a", "b"))
+        return keep(new.withColumn("arrived", F.lit(True)).join(found, [*groups, "node"], "full"))
+
+
 def _changes(state: VersionedTable, groups: list[str], visitors: DataFrame, friends: DataFrame) -> DataFrame:
     """State rows that new visitors (groups..., node) bring about."""
-    of = lambda kind, name: state.current().where(F.col("kind") == kind).select(*groups, "node", F.col("value").alias(name))
-    before = cut_lineage(of(MEMBER, "then"))
-    new = visitors.distinct()
-    first = before.isEmpty()
-    new = cut_lineage(new if first else new.join(before, [*groups, "node"], "left_anti"))
-    pairs = friends.where("user_id < friend_id").toDF("a", "b")
-    links = colocated_pairs(new.withColumnRenamed("node", "user_id"), pairs, groups)
-    if not first:
-        merged = of(MERGED, "into").withColumnRenamed("node", "then")
-        known = _met(new, before, friends, groups).distinct().join(merged, [*groups, "then"], "left")
-        links = links.unionByName(known.select(*groups, "a", F.coalesce("into", "then").alias("b")))
-    found = cut_lineage(connected_components(links, groups, "a", "b"))
-
-    members = new.join(found, [*groups, "node"], "left").select(*groups, "node", F.coalesce("component", "node").alias("component"))
-    joined = found.join(new, [*groups, "node"], "left_anti").join(of(SIZE, "n"), [*groups, "node"], "left")
-    joined = cut_lineage(joined.withColumn("n", F.coalesce("n", F.lit(1).cast("long"))))
+    everyone = _arrivals(state, groups, visitors, friends)
+    new = everyone.where("arrived")
+    members = new.select(*groups, "node", F.coalesce("component", "node").alias("component"))
+    joined = everyone.where("arrived IS NULL").join(_of(state, groups, SIZE, "n"), [*groups, "node"], "left")
+    joined = cut_lineage(joined.select(*groups, "node", "component", F.coalesce("n", F.lit(1).cast("long")).alias("n")))
     moved = joined.where("component != node").select(*groups, "node", "component")
     # Communities that had merged into one that moves now go on with it.
-    followers = of(MERGED, "into").join(moved.withColumnRenamed("node", "into"), [*groups, "into"]).select(*groups, "node", "component")
+    followers = _of(state, groups, MERGED, "into").join(moved.withColumnRenamed("node", "into"), [*groups, "into"]).select(*groups, "node", "component")
     one = F.lit(1).cast("long").alias("n")
-    counted = joined.select(*groups, "component", "n").unionByName(found.join(new, [*groups, "node"], "left_semi").select(*groups, "component", one))
+    counted = joined.select(*groups, "component", "n").unionByName(new.where("component IS NOT NULL").select(*groups, "component", one))
     sizes = cut_lineage(counted.groupBy(*groups, "component").agg(F.sum("n").alias("n")))
     largest = sizes.select(*groups, "n").unionByName(new.select(*groups, one)).groupBy(*groups).agg(F.max("n").alias("n"))
 

@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from checkin_analytics.runtime import write_table
+
 COMPACT_AFTER = 10
 
 
@@ -30,7 +32,7 @@ def write_once(rows: DataFrame, target: str) -> bool:
     if files.exists(where):
         return False
     attempt = f"{target.rsplit('/', 1)[0]}/_attempt-{uuid.uuid4().hex}"  # readers pass over such names
-    rows.write.parquet(attempt)
+    write_table(rows, attempt)
     if not files.rename(_files(spark, attempt)[1], where):
         raise RuntimeError(f"cannot rename {attempt} to {target}")
     return True

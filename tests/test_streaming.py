@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from checkin_analytics.operators import communities, rankings, social
+from checkin_analytics.runtime import cut_lineage
 from checkin_analytics.sources import lines as raw_lines
 from checkin_analytics.sources.tables import read_checkin_lines, read_checkins, read_friendships
 from checkin_analytics.streaming import jobs
@@ -231,6 +233,26 @@ def test_later_visits_are_not_multiplied_by_friends_elsewhere(spark, scratch_dir
     assert max(written) < 5 * sum(map(len, batches))
 
 
+def test_tables_of_a_batch_are_deleted_once_used(spark, scratch_dir):
+    """Sixty friends in a row at each of twenty places: the search for their communities takes several rounds."""
+    friends = friends_df(spark, [(u + i, u + 1 - i) for u in range(59) for i in (0, 1)])
+    visits = [(place, user) for place in range(20) for user in range(60)]
+    written = _rows_of_batches(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT"}, [visits], friends)
+    assert written[0] < 1.5 * len(visits)
+
+
+def test_shuffle_files_go_with_the_job_that_wrote_them(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in blocks.getAllFiles().toList().mkString("\n").split("\n") if "shuffle" in f}
+    before = shuffled()
+    table = cut_lineage(spark.range(1000).groupBy((F.col("id") % 100).alias("key")).count())
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 100
+
+
 def test_stored_results_stay_bounded(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     schema = "location_id BIGINT, freq BIGINT"
