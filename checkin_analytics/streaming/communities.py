@@ -45,7 +45,8 @@ def _of(state: VersionedTable, groups: list[str], kind: str, name: str) -> DataF
 def _met(new: DataFrame, before: DataFrame, friends: DataFrame, groups: list[str]) -> DataFrame:
     """(groups..., a, then): new visitors with the first community of each friend who was there before.
 
-    Every pair of friends is spread over the visits of the one who has fewer.
+    Every pair of friends is spread over the visits of the one who has fewer. Each way is
+    written out by itself: both shuffle all earlier visits, and only one such copy is on disk at a time.
     """
     count = lambda visits, user, n: cut_lineage(visits.groupBy(F.col("node").alias(user)).agg(F.count(F.lit(1)).alias(n)))
     pairs = friends.join(count(new, "user_id", "arrived"), "user_id").join(count(before, "friend_id", "present"), "friend_id")
@@ -53,7 +54,8 @@ def _met(new: DataFrame, before: DataFrame, friends: DataFrame, groups: list[str
     arriving, present = new.withColumnRenamed("node", "user_id"), before.withColumnRenamed("node", "friend_id")
     few = pairs.where("arrived <= present").select("user_id", "friend_id").join(arriving, "user_id").join(present, [*groups, "friend_id"])
     many = pairs.where("arrived > present").select("user_id", "friend_id").join(present, "friend_id").join(arriving, [*groups, "user_id"])
-    return few.select(*groups, F.col("user_id").alias("a"), "then").unionByName(many.select(*groups, F.col("user_id").alias("a"), "then"))
+    met = lambda rows: cut_lineage(rows.select(*groups, F.col("user_id").alias("a"), "then").distinct())
+    return met(few).unionByName(met(many))
 
 
 def _arrivals(state: VersionedTable, groups: list[str], visitors: DataFrame, friends: DataFrame) -> DataFrame:
@@ -72,8 +74,8 @@ def _arrivals(state: VersionedTable, groups: list[str], visitors: DataFrame, fri
             links = colocated_pairs(new.withColumnRenamed("node", "user_id"), pairs, groups)
             if not first:
                 merged = _of(state, groups, MERGED, "into").withColumnRenamed("node", "then")
-                known = _met(new, before, friends, groups).distinct().join(merged, [*groups, "then"], "left")
-                links = links.unionByName(known.select(*groups, "a", F.coalesce("into", "then").alias("b")))
+                known = _met(new, before, friends, groups).join(merged, [*groups, "then"], "left")
+                links = cut_lineage(links).unionByName(known.select(*groups, "a", F.coalesce("into", "then").alias("b")))
             found = keep_found(connected_components(links, groups, "a", "b"))
         return keep(new.withColumn("arrived", F.lit(True)).join(found, [*groups, "node"], "full"))
 

@@ -9,6 +9,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from checkin_analytics import runtime
 from checkin_analytics.operators import communities, rankings, social
 from checkin_analytics.runtime import cut_lineage
 from checkin_analytics.sources import lines as raw_lines
@@ -253,6 +254,34 @@ def test_shuffle_files_go_with_the_job_that_wrote_them(spark):
     assert table.count() == 100
 
 
+def test_earlier_visits_are_shuffled_once_at_a_time(spark, scratch_dir, monkeypatch):
+    """Friends of 400 users who were at thirty places each come later, some to more places, some to fewer."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in blocks.getAllFiles().toList().mkString("\n").split("\n") if f.endswith(".data")}
+    sizes = []
+
+    def write_and_measure(rows, path):
+        before = shuffled()
+        rows.write.parquet(path)
+        sizes.append(sum(os.path.getsize(f) for f in shuffled() - before if os.path.exists(f)))
+
+    monkeypatch.setattr(runtime, "write_table", write_and_measure)
+    friends = friends_df(spark, [pair for u in range(0, 400, 10) for pair in ((u, 1000 + u), (1000 + u, u))])
+    earlier = [((7 * u + i) % 900, u) for u in range(400) for i in range(30)]
+    later = [((7 * u + i) % 900, 1000 + u) for u in range(0, 400, 10) for i in range(10 if u % 20 else 40)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _rows_of_batches(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT"}, [earlier], friends)
+        sizes.clear()
+        state = community_state(spark, os.path.join(scratch_dir, "state"), {"location_id": "BIGINT"})
+        community_batches(state, ["location_id"], lambda b: b, friends, lambda rows, n: None)(spark.createDataFrame(later, "location_id BIGINT, node BIGINT"), 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    reading_the_state, *rest = sizes  # shuffles every earlier visit once
+    assert max(rest) < reading_the_state
+
+
 def test_stored_results_stay_bounded(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     schema = "location_id BIGINT, freq BIGINT"
